@@ -124,3 +124,14 @@ def condition_bands(features: DataFrame) -> DataFrame:
         ix.band(F.col("comfort_score"), ix.COMFORT_BANDS).alias("comfort_band"),
         ix.band(F.col("heat_index"), ix.HEAT_INDEX_BANDS).alias("heat_band"),
     )
+
+
+def latest_rows(features: DataFrame) -> DataFrame:
+    """Each city's feature row with the greatest date, every column kept.
+
+    A ``max`` over a struct led by the date is pre-aggregated map-side.
+    """
+    rest = [c for c in features.columns if c not in ("city", "date")]
+    best = F.max(F.struct(F.col("date"), *[F.col(c) for c in rest])).alias("best")
+    return (features.groupBy("city").agg(best)
+            .select(*[F.col(c) if c == "city" else F.col(f"best.{c}").alias(c) for c in features.columns]))
