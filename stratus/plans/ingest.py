@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.operators.joins import semi_join_small
 from stratus.plans.layers import Layers
-from stratus.schemas import BRONZE_SCHEMA, RAW_FIELDS
+from stratus.schemas import BRONZE_SCHEMA
 from stratus.session import new_run_folder
 from stratus.sources import landing, payloads
 from stratus.sources.sinks import Warehouse
@@ -73,19 +73,6 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_rejects(Layers(spark, data_dir).landing_files.select("file_name", "content"))
 
 
-def bronze_records(records: DataFrame, extras: list, ingested_at, file_name: str | None = None,
-                   seq: int | None = None) -> DataFrame:
-    """Typed records of exploded landing elements plus extra fields and lineage."""
-    e = F.col("e")
-    src_file = F.lit(file_name) if file_name is not None else F.col("file_name")
-    src_seq = F.lit(seq).cast("bigint") if seq is not None else F.col("source_seq")
-    return records.select(
-        *[landing.record_field(e, n, t) for n, t in RAW_FIELDS],
-        *[landing.record_field(e, n, t) for n, t in extras],
-        F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
-        src_file.alias("source_file"), src_seq.alias("source_seq"))
-
-
 def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TABLE,
                   ingested_at: datetime | None = None) -> DataFrame:
     """Bronze job: append the records of the newest numbered landing file.
@@ -103,7 +90,7 @@ def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TA
         raise ValueError(f"landing file {name} is not a JSON array of records")
     records = landing.explode_records(parsed)
     extras = landing.extra_fields(records)
-    out = bronze_records(records, extras, ingested_at, name, seq)
+    out = landing.bronze_records(records, extras, ingested_at, name, seq)
     warehouse.append(out, table)
     return out.select(*BRONZE_SCHEMA.fieldNames())
 
