@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.operators import clean, features, rollup, serving
 from stratus.plans.layers import Layers
-from stratus.plans.sqltext import (DAILY_COLUMN_LIST, DAILY_CTE, HISTORY_CTE, SILVER_COLUMN_LIST,
-                                   SILVER_CTE, TYPED_SELECT, mean_half_even, half_even_of)
+from stratus.plans.sqltext import (DAILY_COLUMN_LIST, DAILY_CTE, FULLEST_ORDER, HISTORY_CTE, LATEST_ORDER,
+                                   SILVER_COLUMN_LIST, SILVER_CTE, TYPED_SELECT, half_even_of, mean_half_even)
 
 # Rows ingested before this instant form the existing silver table in the
 # merge query; later rows are the new batch.
@@ -87,7 +87,7 @@ def keep_fullest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEEP_FULLEST_DAY_SQL = f"""
 SELECT {DAILY_COLUMN_LIST} FROM day_archive
-QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY sample_count DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY sample_count DESC, {FULLEST_ORDER}) = 1"""
 
 
 def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_SNAPSHOT_SQL = f"""WITH {SILVER_CTE}
-SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY city ORDER BY crawled_at DESC) = 1"""
+SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY city ORDER BY {LATEST_ORDER}) = 1"""
 
 
 def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:

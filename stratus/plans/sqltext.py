@@ -58,14 +58,29 @@ SILVER_COLUMN_LIST = """city, country, latitude, longitude, timezone, temperatur
        wind_gusts_kmh, wind_max_kmh, weather_code, weather_desc, uv_index, uv_index_max,
        sunrise, sunset, crawled_at, ingested_at, date, hour"""
 
-# Silver: the earliest reading of each city and UTC clock hour.
+
+def _tie_break(columns: list[str], descending: bool) -> str:
+    """Order by every remaining column, as Spark orders structs (NULL lowest)."""
+    suffix = "DESC NULLS LAST" if descending else "ASC NULLS FIRST"
+    return ", ".join(f"{c} {suffix}" for c in columns)
+
+
+_SILVER_NAMES = [c.strip() for c in SILVER_COLUMN_LIST.replace("\n", " ").split(",")]
+_SILVER_REST = [c for c in _SILVER_NAMES if c not in ("city", "date", "hour", "crawled_at", "ingested_at")]
+
+# Silver: the earliest reading of each city and UTC clock hour; rows tied on
+# both clocks are told apart by their remaining columns.
 SILVER_CTE = f"""
 typed AS ({TYPED_SELECT}),
 silver AS (
     SELECT {SILVER_COLUMN_LIST} FROM typed
-    QUALIFY row_number() OVER (PARTITION BY city, date, hour ORDER BY crawled_at, ingested_at) = 1
+    QUALIFY row_number() OVER (PARTITION BY city, date, hour
+                               ORDER BY crawled_at, ingested_at, {_tie_break(_SILVER_REST, False)}) = 1
 )"""
 
+# The newest silver row of each city.
+LATEST_ORDER = f"crawled_at DESC, ingested_at DESC, {_tie_break(_SILVER_REST + ['date', 'hour'], True)}"
+
 DAILY_COLUMN_LIST = """city, country, date, avg_temp_c, max_temp_c, min_temp_c, avg_feels_like_c,
        avg_humidity, avg_pressure_hpa, avg_wind_speed_kmh, max_wind_speed_kmh, avg_cloud_pct,
        avg_precipitation_mm, avg_uv_index, sample_count"""
@@ -89,6 +104,10 @@ daily AS (
     FROM silver GROUP BY city, country, date
 )"""
 
+_DAILY_NAMES = [c.strip() for c in DAILY_COLUMN_LIST.replace("\n", " ").split(",")]
+# Order choosing the fullest row of a city-day; remaining ties by the other columns.
+FULLEST_ORDER = _tie_break([c for c in _DAILY_NAMES if c not in ("city", "date", "sample_count")], True)
+
 # Stored daily table accumulated with fresh days: fullest count wins, fresh wins ties.
 HISTORY_CTE = DAILY_CTE + f""",
 history AS (
@@ -97,5 +116,6 @@ history AS (
         UNION ALL BY NAME
         SELECT *, 0 AS fresh FROM day_archive
     )
-    QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY sample_count DESC, fresh DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY sample_count DESC, fresh DESC,
+                               {FULLEST_ORDER}) = 1
 )"""
