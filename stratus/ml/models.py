@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stratus.schemas import TARGET
 
@@ -142,13 +142,39 @@ def ridge_regression(train: DataFrame, features: str, alpha: float = 1.0,
                             fitIntercept=True, solver="normal")
 
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def tree_memory_mb(spark: SparkSession | None = None) -> int:
+    """Histogram memory per tree-growing task: a quarter of each task's heap share.
+
+    Every concurrently running task holds its own split histograms, so the
+    budget follows the heap of the process running the tasks (the driver in
+    local mode) divided by the tasks it runs at once, kept within 32-256 MB.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return 256
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return max(32, min(256, heap // max(1, slots) // 4))
+
+
 def random_forest(features: str, label: str = TARGET, num_trees: int = 200, max_depth: int = 10,
                   seed: int = SEED) -> RandomForestRegressor:
     """200 bootstrapped regression trees, depth at most 10, 2 rows a leaf, all inputs per split."""
     return RandomForestRegressor(featuresCol=features, labelCol=label, predictionCol="_pred",
                                  numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=2,
                                  featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                 impurity="variance", seed=seed, cacheNodeIds=True)
+                                 impurity="variance", seed=seed, cacheNodeIds=True,
+                                 maxMemoryInMB=tree_memory_mb())
 
 
 def gradient_boosting(features: str, label: str = TARGET, rounds: int = 150, max_depth: int = 5,
@@ -156,7 +182,8 @@ def gradient_boosting(features: str, label: str = TARGET, rounds: int = 150, max
     """Squared-loss boosting: 150 rounds, depth 5, rate 0.1, 80% row samples."""
     return GBTRegressor(featuresCol=features, labelCol=label, predictionCol="_pred",
                         maxIter=rounds, maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8,
-                        lossType="squared", seed=seed, cacheNodeIds=True)
+                        lossType="squared", seed=seed, cacheNodeIds=True,
+                        maxMemoryInMB=tree_memory_mb())
 
 
 def predict(model, df: DataFrame, out: str) -> DataFrame:

@@ -31,6 +31,17 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_rejects(layers.payloads, layers.places)
 
 
+def collect_run(payload_rows: DataFrame, places: DataFrame, landing_folder: str, seq: int) -> int:
+    """Collector job for one run's payloads: land accepted records, set rejects aside.
+
+    Accepted records go to ``weather_latest<seq>.json`` in the landing
+    folder; rejected payloads are returned by ``payloads.payload_rejects``
+    and never fail the run. Returns the number of records landed.
+    """
+    records = payloads.crawl_batch(payload_rows, places)
+    return landing.write_landing_file(records, f"{landing_folder.rstrip('/')}/weather_latest{seq}.json")
+
+
 def describe_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather codes in successful payloads with both descriptions and counts."""
     return payloads.describe_codes(Layers(spark, data_dir).payloads)

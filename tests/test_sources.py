@@ -136,3 +136,12 @@ def test_live_panel_uses_newest_payload_per_city(spark):
     assert (got["São Paulo"].temp, got["São Paulo"].code) == (None, 0)
     row = got["L'Ville, \"Nord\""]
     assert (row.flag, row.code, row.desc, row.tmax, row.tmin) == ("FR", 0, "☀️ Clear", 25.0, None)
+
+
+def test_collected_run_lands_as_one_readable_json_array(spark):
+    folder = new_run_folder(spark, "test-landing-write")
+    landed = ingest.collect_run(payload_rows(spark), places(spark), folder, 7)
+    back = landing.read_landing(landing.read_landing_folder(spark, folder)).collect()
+    assert landed == 3 and len(back) == 3
+    assert {r.file_name for r in back} == {"weather_latest7.json"}
+    assert {r.city for r in back} == {"São Paulo", "L'Ville, \"Nord\""}
