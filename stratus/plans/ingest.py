@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stratus.functions.codes import COLLECTOR_TEXT, LIVE_TEXT
 from stratus.operators.joins import semi_join_small
 from stratus.plans.layers import Layers
 from stratus.schemas import BRONZE_SCHEMA
@@ -111,3 +112,47 @@ def bronze_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     wh = warehouse or Warehouse(spark, new_run_folder(spark, "warehouse"))
     return ingest_latest(Layers(spark, data_dir).landing_files, wh)
 
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _describe_sql(code: str, table: dict[int, str], fallback: str) -> str:
+    whens = " ".join(f"WHEN {k} THEN {_sql_text(v)}" for k, v in table.items())
+    return f"CASE {code} {whens} ELSE {fallback} END"
+
+
+LATEST_BATCH_SQL = r"""
+WITH c AS (SELECT file_name, regexp_extract(file_name, '^weather_latest([0-9]+)\.json$', 1) AS d
+           FROM landing_files WHERE regexp_matches(file_name, '^weather_latest[0-9]+\.json$')),
+s AS (SELECT file_name, CASE WHEN ltrim(d, '0') = '' THEN '0' ELSE ltrim(d, '0') END AS n FROM c)
+SELECT file_name, CAST(n AS BIGINT) AS source_seq FROM s ORDER BY length(n) DESC, n DESC, file_name DESC LIMIT 1"""
+
+# Payloads with their body as JSON when it parses, else NULL.
+_PARSED = """p AS (SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN CAST(body AS JSON) END AS j
+              FROM payloads)"""
+
+PAYLOAD_REJECTS_SQL = f"""WITH {_PARSED},
+r AS (SELECT fetch_id, city, crawled_at, status,
+             CASE WHEN status <> 200 THEN 'http'
+                  WHEN coalesce(json_type(j), '') <> 'OBJECT' THEN 'bad_json'
+                  WHEN coalesce(json_type(j, '$.current'), '') <> 'OBJECT' THEN 'no_current'
+                  WHEN coalesce(json_type(j, '$.daily'), '') <> 'OBJECT' THEN 'no_daily'
+                  WHEN TRY_CAST(json_extract_string(j, '$.current.temperature_2m') AS DOUBLE) IS NULL
+                       THEN 'no_temperature'
+                  WHEN city NOT IN (SELECT city FROM places) THEN 'unknown_city'
+             END AS reason
+      FROM p)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+DESCRIBE_CODES_SQL = f"""WITH {_PARSED},
+c AS (SELECT CASE WHEN json_extract(j, '$.current.weather_code') IS NULL THEN 0
+                  WHEN json_type(j, '$.current.weather_code') = 'NULL' THEN NULL
+                  ELSE TRY_CAST(TRY_CAST(json_extract_string(j, '$.current.weather_code') AS DOUBLE) AS INTEGER)
+             END AS code
+      FROM p WHERE status = 200 AND json_type(j, '$.current') = 'OBJECT')
+SELECT code, count(*) AS payloads,
+       {_describe_sql('code', COLLECTOR_TEXT, "'Code ' || CAST(code AS VARCHAR)")} AS "desc",
+       {_describe_sql('code', LIVE_TEXT, "'?'")} AS live_desc
+FROM c WHERE code IS NOT NULL GROUP BY code"""

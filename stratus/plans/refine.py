@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratus.operators import clean, features, rollup, serving
 from stratus.plans.layers import Layers
 from stratus.plans.sqltext import (DAILY_COLUMN_LIST, DAILY_CTE, FULLEST_ORDER, HISTORY_CTE, LATEST_ORDER,
-                                   SILVER_COLUMN_LIST, SILVER_CTE, TYPED_SELECT, half_even_of, mean_half_even)
+                                   SILVER_COLUMN_LIST, SILVER_CTE, TYPED_SELECT, features_cte, half_even_of,
+                                   mean_half_even)
 
 # Rows ingested before this instant form the existing silver table in the
 # merge query; later rows are the new batch.
@@ -257,11 +258,26 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).features_fresh
 
 
+FEATURE_TABLE_SQL = f"WITH {DAILY_CTE}{features_cte('daily')} SELECT * FROM feat"
+
+
 def condition_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, comfort and heat-index bands of every city-day."""
     return features.condition_bands(Layers(spark, data_dir).features_fresh)
 
 
+def _band_sql(col: str, bounds: list[int]) -> str:
+    steps = " + ".join(f"CAST({col} >= {b} AS INTEGER)" for b in bounds)
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE CAST({steps} AS INTEGER) END"
+
+
+CONDITION_BANDS_SQL = f"""WITH {DAILY_CTE}{features_cte('daily')}
+SELECT city, date, {_band_sql('avg_temp_c', [18, 28, 35])} AS temp_band,
+       {_band_sql('comfort_score', [40, 70])} AS comfort_band,
+       {_band_sql('heat_index', [32, 40])} AS heat_band
+FROM feat"""
+
+
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest feature row, the forecast input."""
     return features.latest_features(Layers(spark, data_dir).features_fresh)

@@ -24,6 +24,7 @@ from stratus.ml import training as T
 from stratus.operators import serving
 from stratus.plans.jobs import fresh_warehouse
 from stratus.plans.layers import Layers
+from stratus.plans.sqltext import MATRIX_CTE
 from stratus.schemas import CLUSTER, TARGET
 from stratus.sources.sinks import Warehouse, export_csv
 
@@ -186,6 +187,9 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matrix(spark, data_dir)
 
 
+TRAINING_MATRIX_SQL = f"WITH {MATRIX_CTE} SELECT * FROM tm"
+
+
 def encode_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric code of each labelled city."""
     return P.encode_city(_matrix(spark, data_dir))
@@ -203,6 +207,38 @@ def variant_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.variant_split(_matrix(spark, data_dir)).select("city", "date", P.SPLIT)
 
 
+_CODES = """,
+codes AS (SELECT city, CAST(row_number() OVER (ORDER BY city) - 1 AS INTEGER) AS city_encoded
+          FROM (SELECT DISTINCT city FROM tm))"""
+ENCODE_CITY_SQL = f"WITH {MATRIX_CTE}{_CODES} SELECT * FROM codes"
+MAIN_SPLIT_SQL = f"WITH {MATRIX_CTE} SELECT city, date, split FROM tm_split"
+FALLBACK_SPLIT_SQL = f"WITH {MATRIX_CTE} SELECT city, date, split FROM tm_fallback"
+VARIANT_SPLIT_SQL = f"""WITH {MATRIX_CTE},
+vd AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS i FROM (SELECT DISTINCT date FROM tm)),
+vcut AS (SELECT date AS cutoff FROM vd WHERE i = (SELECT CAST(floor(0.8 * count(*)) AS BIGINT) FROM vd))
+SELECT city, date, CASE WHEN date <= (SELECT cutoff FROM vcut) THEN 'train' ELSE 'test' END AS split FROM tm"""
+_FILL_PARTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, coalesce(avg(CAST({c} AS DOUBLE)), 0.0) AS fill_value FROM tr"
+    for i, c in enumerate(P.FILLED_INPUTS))
+IMPUTE_MEANS_SQL = f"""WITH {MATRIX_CTE}{_CODES},
+tr AS (SELECT s.*, c.city_encoded FROM tm_split s JOIN codes c USING (city) WHERE split = 'train')
+SELECT feature, CAST(position AS INTEGER) AS position, fill_value FROM ({_FILL_PARTS})"""
+_ERR = "(avg_temp_c - target_next_temp)"
+EVALUATE_MODELS_SQL = f"""WITH {MATRIX_CTE},
+m AS (SELECT sqrt(avg(CASE WHEN split = 'train' THEN {_ERR} * {_ERR} END)) AS rmse_train,
+             sqrt(avg(CASE WHEN split = 'test' THEN {_ERR} * {_ERR} END)) AS rmse_test,
+             avg(CASE WHEN split = 'test' THEN abs({_ERR}) END) AS mae_test,
+             sum(CASE WHEN split = 'test' THEN {_ERR} * {_ERR} END) AS sse,
+             count(CASE WHEN split = 'test' THEN 1 END) AS n_test,
+             var_pop(CASE WHEN split = 'test' THEN target_next_temp END) AS var_test
+      FROM tm_split)
+SELECT 'Persistence' AS model, round_even(rmse_train, 4) AS rmse_train, round_even(rmse_test, 4) AS rmse_test,
+       round_even(mae_test, 4) AS mae_test,
+       CASE WHEN n_test < 2 THEN NULL WHEN var_test = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+            ELSE round_even(1 - sse / (var_test * n_test), 4) END AS r2_test
+FROM m"""
+
+
 def _coded_split(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = _matrix(spark, data_dir)
     return P.main_split(P.with_city_code(matrix, P.encode_city(matrix)))

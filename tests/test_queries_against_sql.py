@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_frame
-from stratus.plans import dashboard, refine
+from stratus.plans import dashboard, ingest, refine, training
 
 CASES = {
     "typed_readings": (refine.typed_readings, refine.TYPED_READINGS_SQL),
@@ -35,6 +35,18 @@ CASES = {
     "daily_trends": (dashboard.daily_trends, dashboard.DAILY_TRENDS_SQL),
     "city_history": (dashboard.city_history, dashboard.CITY_HISTORY_SQL),
     "trend_cities": (dashboard.trend_cities, dashboard.TREND_CITIES_SQL),
+    "feature_table": (refine.feature_table, refine.FEATURE_TABLE_SQL),
+    "condition_bands": (refine.condition_bands, refine.CONDITION_BANDS_SQL),
+    "training_matrix": (training.training_matrix, training.TRAINING_MATRIX_SQL),
+    "encode_city": (training.encode_city, training.ENCODE_CITY_SQL),
+    "main_split": (training.main_split, training.MAIN_SPLIT_SQL),
+    "fallback_split": (training.fallback_split, training.FALLBACK_SPLIT_SQL),
+    "variant_split": (training.variant_split, training.VARIANT_SPLIT_SQL),
+    "impute_means": (training.impute_means, training.IMPUTE_MEANS_SQL),
+    "evaluate_models": (training.evaluate_models, training.EVALUATE_MODELS_SQL),
+    "latest_batch": (ingest.latest_batch, ingest.LATEST_BATCH_SQL),
+    "payload_rejects": (ingest.payload_rejects, ingest.PAYLOAD_REJECTS_SQL),
+    "describe_codes": (ingest.describe_codes, ingest.DESCRIBE_CODES_SQL),
 }
 
 
@@ -45,7 +57,8 @@ def test_query_matches_sql_at_sf001(spark, sf001, name):
 
 
 ODD_CASES = ["typed_readings", "hourly_dedup", "daily_summary", "keep_fullest_day", "daily_history",
-             "city_stats", "latest_snapshot", "comfort_indices", "rolling_features", "current_kpis"]
+             "city_stats", "latest_snapshot", "comfort_indices", "rolling_features", "current_kpis",
+             "feature_table", "main_split", "impute_means", "latest_batch", "payload_rejects", "describe_codes"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
