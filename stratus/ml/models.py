@@ -151,11 +151,13 @@ def _memory_mb(text: str) -> int:
 
 
 def tree_memory_mb(spark: SparkSession | None = None) -> int:
-    """Histogram memory per tree-growing task: a quarter of each task's heap share.
+    """Histogram memory per tree-growing task, in MB.
 
     Every concurrently running task holds its own split histograms, so the
     budget follows the heap of the process running the tasks (the driver in
-    local mode) divided by the tasks it runs at once, kept within 32-256 MB.
+    local mode) divided by the tasks it runs at once. It is capped at 64 MB:
+    smaller node groups shuffle smaller histograms per pass, which measured
+    faster than Spark's 256 MB default for depth-10 forests.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
@@ -164,7 +166,7 @@ def tree_memory_mb(spark: SparkSession | None = None) -> int:
     local = spark.sparkContext.master.startswith("local")
     heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
     slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return max(32, min(256, heap // max(1, slots) // 4))
+    return max(32, min(64, heap // max(1, slots) // 4))
 
 
 def random_forest(features: str, label: str = TARGET, num_trees: int = 200, max_depth: int = 10,

@@ -26,6 +26,7 @@ from stratus.plans.jobs import fresh_warehouse
 from stratus.plans.layers import Layers
 from stratus.plans.sqltext import MATRIX_CTE
 from stratus.schemas import CLUSTER, TARGET
+from stratus.session import cut_lineage
 from stratus.sources.sinks import Warehouse, export_csv
 
 PREDICTIONS = "gold_ml_predictions"
@@ -57,6 +58,9 @@ def publish_training(features: DataFrame, warehouse: Warehouse, suite: str = T.M
     Fails when the feature table is empty or has no target, when the split
     leaves train or test empty, or when gaps remain after filling.
     """
+    # The feature table is read by every check, the fit and the forecast:
+    # materialise it once.
+    features = cut_lineage(features)
     if features.isEmpty():
         raise ValueError("the feature table is empty")
     if features.where(F.col(TARGET).isNotNull()).isEmpty():
@@ -179,7 +183,8 @@ def city_predictions(spark: SparkSession, data_dir: str, city: str | None = None
 # ---- building blocks on the fresh daily summaries ----------------------------
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.training_matrix(Layers(spark, data_dir).features_fresh)
+    """The labelled matrix, materialised once: splits read it several times."""
+    return cut_lineage(P.training_matrix(Layers(spark, data_dir).features_fresh))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,12 @@ class Warehouse:
         writer.parquet(self.path(table))
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Replace rows and schema of a table, even when ``df`` reads that table."""
-        staged = cut_lineage(df)
+        """Replace rows and schema of a table, even when ``df`` reads that table.
+
+        An existing table is rebuilt from a reliable checkpoint of ``df``, so
+        overwriting never deletes files ``df`` still has to read.
+        """
+        staged = cut_lineage(df) if self.exists(table) else df
         writer = staged.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
