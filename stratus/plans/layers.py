@@ -17,7 +17,15 @@ from stratus.sources import tables
 
 
 class Layers:
+    """Lazy layers over one data folder.
+
+    The pipeline works in UTC - the collector clock and the daily grain are
+    UTC - so the session time zone is pinned to UTC here; parsing the clock
+    text in any other zone would move readings across hours and days.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
 
