@@ -156,3 +156,40 @@ SELECT code, count(*) AS payloads,
        {_describe_sql('code', COLLECTOR_TEXT, "'Code ' || CAST(code AS VARCHAR)")} AS "desc",
        {_describe_sql('code', LIVE_TEXT, "'?'")} AS live_desc
 FROM c WHERE code IS NOT NULL GROUP BY code"""
+
+
+def _current(field: str, dtype: str) -> str:
+    return f"TRY_CAST(json_extract_string(j, '$.current.{field}') AS {dtype})"
+
+
+def _daily0(field: str, dtype: str) -> str:
+    return f"TRY_CAST(json_extract_string(j, '$.daily.{field}[0]') AS {dtype})"
+
+
+_CODE = """CASE WHEN json_extract(j, '$.current.weather_code') IS NULL THEN 0
+             WHEN json_type(j, '$.current.weather_code') = 'NULL' THEN NULL
+             ELSE TRY_CAST(TRY_CAST(json_extract_string(j, '$.current.weather_code') AS DOUBLE) AS BIGINT) END"""
+
+CRAWL_BATCH_SQL = f"""WITH {_PARSED},
+ok AS (SELECT p.*, {_CODE} AS code FROM p
+       WHERE status = 200 AND json_type(j) = 'OBJECT' AND json_type(j, '$.current') = 'OBJECT'
+         AND json_type(j, '$.daily') = 'OBJECT' AND {_current('temperature_2m', 'DOUBLE')} IS NOT NULL)
+SELECT fetch_id, ok.city, pl.country, pl.lat AS latitude, pl.lon AS longitude, pl.timezone,
+       {_current('temperature_2m', 'DOUBLE')} AS temperature_c,
+       {_current('apparent_temperature', 'DOUBLE')} AS feels_like_c,
+       CAST({_current('relative_humidity_2m', 'DOUBLE')} AS BIGINT) AS humidity,
+       {_current('surface_pressure', 'DOUBLE')} AS pressure_hpa,
+       {_current('precipitation', 'DOUBLE')} AS precipitation_mm, {_current('rain', 'DOUBLE')} AS rain_mm,
+       CAST({_current('cloud_cover', 'DOUBLE')} AS BIGINT) AS cloud_cover_pct,
+       {_current('visibility', 'DOUBLE')} AS visibility_m, {_current('wind_speed_10m', 'DOUBLE')} AS wind_speed_kmh,
+       CAST({_current('wind_direction_10m', 'DOUBLE')} AS BIGINT) AS wind_direction_deg,
+       {_current('wind_gusts_10m', 'DOUBLE')} AS wind_gusts_kmh, {_current('uv_index', 'DOUBLE')} AS uv_index,
+       code AS weather_code,
+       CASE WHEN code IS NULL THEN 'Code None'
+            ELSE {_describe_sql('code', COLLECTOR_TEXT, "'Code ' || CAST(code AS VARCHAR)")} END AS weather_desc,
+       {_daily0('temperature_2m_max', 'DOUBLE')} AS temp_max_c, {_daily0('temperature_2m_min', 'DOUBLE')} AS temp_min_c,
+       {_daily0('precipitation_sum', 'DOUBLE')} AS precip_sum_mm,
+       {_daily0('wind_speed_10m_max', 'DOUBLE')} AS wind_max_kmh, {_daily0('uv_index_max', 'DOUBLE')} AS uv_index_max,
+       json_extract_string(j, '$.daily.sunrise[0]') AS sunrise, json_extract_string(j, '$.daily.sunset[0]') AS sunset,
+       crawled_at
+FROM ok JOIN places pl ON pl.city = ok.city"""
