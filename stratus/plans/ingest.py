@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratus.functions.codes import COLLECTOR_TEXT, LIVE_TEXT
 from stratus.operators.joins import semi_join_small
 from stratus.plans.layers import Layers
-from stratus.schemas import BRONZE_SCHEMA
+from stratus.schemas import BRONZE_SCHEMA, RAW_FIELDS
 from stratus.session import new_run_folder
 from stratus.sources import landing, payloads
 from stratus.sources.sinks import Warehouse
@@ -159,11 +159,11 @@ FROM c WHERE code IS NOT NULL GROUP BY code"""
 
 
 def _current(field: str, dtype: str) -> str:
-    return f"TRY_CAST(json_extract_string(j, '$.current.{field}') AS {dtype})"
+    return f"(TRY_CAST(json_extract_string(j, '$.current.{field}') AS {dtype}) + 0.0)"
 
 
 def _daily0(field: str, dtype: str) -> str:
-    return f"TRY_CAST(json_extract_string(j, '$.daily.{field}[0]') AS {dtype})"
+    return f"(TRY_CAST(json_extract_string(j, '$.daily.{field}[0]') AS {dtype}) + 0.0)"
 
 
 _CODE = """CASE WHEN json_extract(j, '$.current.weather_code') IS NULL THEN 0
@@ -193,3 +193,27 @@ SELECT fetch_id, ok.city, pl.country, pl.lat AS latitude, pl.lon AS longitude, p
        json_extract_string(j, '$.daily.sunrise[0]') AS sunrise, json_extract_string(j, '$.daily.sunset[0]') AS sunset,
        crawled_at
 FROM ok JOIN places pl ON pl.city = ok.city"""
+
+
+_DUCK_TYPES = {"string": "VARCHAR", "double": "DOUBLE", "bigint": "BIGINT"}
+
+
+def _record_field_sql(name: str, dtype: str) -> str:
+    text = f"json_extract_string(e, '$.{name}')"
+    if dtype == "string":
+        return f"{text} AS {name}"
+    if dtype == "bigint":
+        return f"CAST(TRY_CAST({text} AS DOUBLE) AS BIGINT) AS {name}"
+    # Adding 0.0 turns a JSON -0.0 into 0.0, as numeric parsing does.
+    return f"TRY_CAST({text} AS DOUBLE) + 0.0 AS {name}"
+
+
+READ_LANDING_SQL = f"""WITH f AS (
+    SELECT file_name, CAST(content AS JSON) AS j FROM landing_files
+    WHERE coalesce(json_valid(content), false) AND json_type(CAST(content AS JSON)) = 'ARRAY'),
+arrays AS (SELECT file_name, from_json(j, '["JSON"]') AS items FROM f),
+ok AS (SELECT * FROM arrays
+       WHERE coalesce(list_bool_and(list_transform(items, lambda x: json_type(x) = 'OBJECT')), true)),
+records AS (SELECT file_name, unnest(items) AS e FROM ok)
+SELECT file_name, {", ".join(_record_field_sql(n, t.simpleString()) for n, t in RAW_FIELDS)}
+FROM records"""

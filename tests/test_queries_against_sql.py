@@ -48,6 +48,7 @@ CASES = {
     "payload_rejects": (ingest.payload_rejects, ingest.PAYLOAD_REJECTS_SQL),
     "describe_codes": (ingest.describe_codes, ingest.DESCRIBE_CODES_SQL),
     "crawl_batch": (ingest.crawl_batch, ingest.CRAWL_BATCH_SQL),
+    "read_landing": (ingest.read_landing, ingest.READ_LANDING_SQL),
 }
 
 
@@ -60,7 +61,7 @@ def test_query_matches_sql_at_sf001(spark, sf001, name):
 ODD_CASES = ["typed_readings", "hourly_dedup", "daily_summary", "keep_fullest_day", "daily_history",
              "city_stats", "latest_snapshot", "comfort_indices", "rolling_features", "current_kpis",
              "feature_table", "main_split", "impute_means", "latest_batch", "payload_rejects", "describe_codes",
-             "crawl_batch"]
+             "crawl_batch", "read_landing"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
