@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from stratus.functions.time import parse_crawl_time, utc_date, utc_hour
+from stratus.operators.pick import first_per_key
 from stratus.schemas import SILVER_COLUMNS, SILVER_FIELDS
 
 
@@ -53,17 +54,15 @@ def hourly_dedup(typed: DataFrame) -> DataFrame:
     """One reading per city and UTC clock hour: the earliest one.
 
     The survivor has the earliest ``crawled_at``, then the earliest
-    ``ingested_at``; remaining ties are identical rows. The choice is a
-    ``min`` over a struct, which Spark pre-aggregates on the map side, so a
-    city that sends many requests per hour is reduced before the shuffle
-    rather than sorted whole in one task.
+    ``ingested_at``; remaining ties are broken by the other columns, so
+    identical rows collapse and the choice never depends on partitioning. A
+    city that sends many requests per hour is cut to one row per partition
+    before the shuffle (see ``stratus.operators.pick``).
     """
     keys = ["city", "date", "hour"]
     order = ["crawled_at", "ingested_at"] + [c for c in SILVER_COLUMNS if c not in keys
                                              and c not in ("crawled_at", "ingested_at")]
-    best = F.min(F.struct(*[F.col(c) for c in order])).alias("best")
-    return (typed.groupBy(*keys).agg(best)
-            .select(*[F.col(k) if k in keys else F.col(f"best.{k}").alias(k) for k in SILVER_COLUMNS]))
+    return first_per_key(typed.select(*SILVER_COLUMNS), keys, order)
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stratus.functions import indices as ix
 from stratus.functions.time import calendar_columns
+from stratus.operators.pick import first_per_key
 from stratus.schemas import (CALENDAR_COLUMNS, DAILY_COLUMNS, FEATURE_COLUMNS, LAG_STEPS,
                              ROLL_SIZES, TARGET)
 
@@ -109,11 +110,9 @@ def build_features(daily: DataFrame) -> DataFrame:
 
 def latest_features(features: DataFrame) -> DataFrame:
     """Each city's most recent feature row, labelled or not (forecast input)."""
-    cols = ["country", "avg_temp_c", "avg_humidity", "avg_wind_speed_kmh",
+    cols = ["city", "country", "date", "avg_temp_c", "avg_humidity", "avg_wind_speed_kmh",
             "comfort_score", "weather_severity"]
-    best = F.max(F.struct(F.col("date"), *[F.col(c) for c in cols])).alias("best")
-    return (features.groupBy("city").agg(best)
-            .select("city", "best.country", "best.date", *[f"best.{c}" for c in cols[1:]]))
+    return latest_rows(features.select(*cols))
 
 
 def condition_bands(features: DataFrame) -> DataFrame:
@@ -129,9 +128,7 @@ def condition_bands(features: DataFrame) -> DataFrame:
 def latest_rows(features: DataFrame) -> DataFrame:
     """Each city's feature row with the greatest date, every column kept.
 
-    A ``max`` over a struct led by the date is pre-aggregated map-side.
+    A city under two countries on its last day keeps the greater country.
     """
-    rest = [c for c in features.columns if c not in ("city", "date")]
-    best = F.max(F.struct(F.col("date"), *[F.col(c) for c in rest])).alias("best")
-    return (features.groupBy("city").agg(best)
-            .select(*[F.col(c) if c == "city" else F.col(f"best.{c}").alias(c) for c in features.columns]))
+    order = ["date"] + [c for c in features.columns if c not in ("city", "date")]
+    return first_per_key(features, ["city"], order, descending=True)

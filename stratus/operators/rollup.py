@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, functions as F
 
 from stratus.functions.indices import exact, exact_mean, round_half_even, round_half_up
+from stratus.operators.pick import first_per_key
 from stratus.schemas import DAILY_COLUMNS, SILVER_COLUMNS, TARGET
 
 
@@ -45,16 +46,14 @@ def _fullest(daily: DataFrame, priority: str | None = None) -> DataFrame:
     """Keep, per (city, date), the row with the greatest sample_count.
 
     Ties go to the greatest ``priority`` when given, then to a fixed order
-    of the remaining columns, so identical repeats collapse to one row. A
-    ``max`` over a struct is pre-aggregated map-side, so repeated appends of
-    one hot city never meet in a single sort.
+    of the remaining columns, so identical repeats collapse to one row.
+    Repeated appends of one hot city are cut per partition before the
+    shuffle (see ``stratus.operators.pick``).
     """
     keys = ["city", "date"]
     rest = [c for c in DAILY_COLUMNS if c not in keys and c != "sample_count"]
     order = ["sample_count"] + ([priority] if priority else []) + rest
-    best = F.max(F.struct(*[F.col(c) for c in order])).alias("best")
-    return (daily.groupBy(*keys).agg(best)
-            .select(*[F.col(c) if c in keys else F.col(f"best.{c}").alias(c) for c in DAILY_COLUMNS]))
+    return first_per_key(daily, keys, order, descending=True).select(*DAILY_COLUMNS)
 
 
 def keep_fullest_day(daily: DataFrame) -> DataFrame:
@@ -78,9 +77,7 @@ def latest_snapshot(silver: DataFrame) -> DataFrame:
     """The newest silver row of each city, all columns unchanged."""
     order = ["crawled_at", "ingested_at"] + [c for c in SILVER_COLUMNS
                                              if c not in ("city", "crawled_at", "ingested_at")]
-    best = F.max(F.struct(*[F.col(c) for c in order])).alias("best")
-    return (silver.groupBy("city").agg(best)
-            .select(*[F.col(c) if c == "city" else F.col(f"best.{c}").alias(c) for c in SILVER_COLUMNS]))
+    return first_per_key(silver.select(*SILVER_COLUMNS), ["city"], order, descending=True)
 
 
 def history_coverage(daily: DataFrame) -> DataFrame:
