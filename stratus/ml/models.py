@@ -6,6 +6,7 @@ parameters (coefficients, centres, per-cluster means) reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -58,20 +59,23 @@ class Standardizer:
 
 
 def kmeans_best_of(train: DataFrame, features: str, k: int, starts: int = 10, seed: int = SEED,
-                   max_iter: int = 300) -> KMeansModel:
+                   max_iter: int = 300, concurrency: int | None = None) -> KMeansModel:
     """k-means with several seeded starts, keeping the lowest within-cluster cost.
 
     Lloyd iterations run until centres stop moving, so each final centre is
-    the mean of the training rows assigned to it.
+    the mean of the training rows assigned to it. The starts are independent
+    Spark jobs submitted from a few driver threads, so they share the
+    cluster instead of queueing; ties in cost go to the lower seed.
     """
-    best, best_cost = None, None
-    for i in range(starts):
+    def fit(i: int) -> tuple[float, int, KMeansModel]:
         model = KMeans(k=k, seed=seed + i, featuresCol=features, predictionCol="_cluster",
                        maxIter=max_iter, tol=1e-12).fit(train)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    return best
+        return model.summary.trainingCost, i, model
+
+    workers = fit_concurrency(train.sparkSession) if concurrency is None else concurrency
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, starts))) as pool:
+        results = list(pool.map(fit, range(starts)))
+    return min(results, key=lambda r: (r[0], r[1]))[2]
 
 
 def assign_clusters(model: KMeansModel | None, df: DataFrame, features: str, out: str) -> DataFrame:
@@ -150,42 +154,52 @@ def _memory_mb(text: str) -> int:
     return int(int(text) / (1024 * 1024))
 
 
-def tree_memory_mb(spark: SparkSession | None = None) -> int:
+def tree_memory_mb(spark: SparkSession) -> int:
     """Histogram memory per tree-growing task, in MB.
 
-    Every concurrently running task holds its own split histograms, so the
-    budget follows the heap of the process running the tasks (the driver in
-    local mode) divided by the tasks it runs at once. It is capped at 64 MB:
+    Every concurrently running task holds its own split histograms outside
+    Spark's managed memory, so the budget is a quarter of each task's share
+    of the heap of the process running the tasks (the driver in local mode),
+    at least 8 MB. It is capped at 64 MB:
     smaller node groups shuffle smaller histograms per pass, which measured
     faster than Spark's 256 MB default for depth-10 forests.
     """
-    spark = spark or SparkSession.getActiveSession()
-    if spark is None:
-        return 256
     conf = spark.sparkContext.getConf()
     local = spark.sparkContext.master.startswith("local")
     heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
     slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return max(32, min(64, heap // max(1, slots) // 4))
+    return max(8, min(64, heap // max(1, slots) // 4))
+
+
+def fit_concurrency(spark: SparkSession, wanted: int = 4) -> int:
+    """How many independent fits to run at once from driver threads.
+
+    Concurrent tree learners each hold split statistics, so a process with
+    less than 4 GB of heap (a small local driver) fits one model at a time.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    return wanted if heap >= 4096 else 1
 
 
 def random_forest(features: str, label: str = TARGET, num_trees: int = 200, max_depth: int = 10,
-                  seed: int = SEED) -> RandomForestRegressor:
+                  seed: int = SEED, memory_mb: int = 64) -> RandomForestRegressor:
     """200 bootstrapped regression trees, depth at most 10, 2 rows a leaf, all inputs per split."""
     return RandomForestRegressor(featuresCol=features, labelCol=label, predictionCol="_pred",
                                  numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=2,
                                  featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                  impurity="variance", seed=seed, cacheNodeIds=True,
-                                 maxMemoryInMB=tree_memory_mb())
+                                 maxMemoryInMB=memory_mb)
 
 
 def gradient_boosting(features: str, label: str = TARGET, rounds: int = 150, max_depth: int = 5,
-                      seed: int = SEED) -> GBTRegressor:
+                      seed: int = SEED, memory_mb: int = 64) -> GBTRegressor:
     """Squared-loss boosting: 150 rounds, depth 5, rate 0.1, 80% row samples."""
     return GBTRegressor(featuresCol=features, labelCol=label, predictionCol="_pred",
                         maxIter=rounds, maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8,
                         lossType="squared", seed=seed, cacheNodeIds=True,
-                        maxMemoryInMB=tree_memory_mb())
+                        maxMemoryInMB=memory_mb)
 
 
 def predict(model, df: DataFrame, out: str) -> DataFrame:

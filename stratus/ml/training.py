@@ -10,6 +10,7 @@ trees and ridge regression on 33 inputs.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import KMeansModel
@@ -113,10 +114,11 @@ def fit_model(data: SuiteData, name: str, forest_trees: int = 200, boosting_roun
         return M.linear_regression(STD).fit(train)
     if name == "KMeans":
         return M.fit_cluster_mean(train, STD)
+    memory = M.tree_memory_mb(train.sparkSession)
     if name == "RandomForest":
-        return M.random_forest(RAW, num_trees=forest_trees).fit(train)
+        return M.random_forest(RAW, num_trees=forest_trees, memory_mb=memory).fit(train)
     if name == "GradientBoosting":
-        return M.gradient_boosting(RAW, rounds=boosting_rounds).fit(train)
+        return M.gradient_boosting(RAW, rounds=boosting_rounds, memory_mb=memory).fit(train)
     if name == "Ridge":
         return M.ridge_regression(train, STD).fit(train)
     raise ValueError(f"unknown model {name}")
@@ -278,7 +280,11 @@ def train_suite(features: DataFrame, suite: str = MAIN, forest_trees: int = 200,
     """Prepare, fit every model of the suite, score all rows and compare."""
     data = prepare(features, suite, cluster_starts=cluster_starts)
     names = MAIN_MODELS if suite == MAIN else VARIANT_MODELS
-    fitted = {n: fit_model(data, n, forest_trees, boosting_rounds) for n in names}
+    # The models are independent Spark jobs: fitting them from parallel
+    # driver threads lets a short fit run while the forest grows.
+    with ThreadPoolExecutor(max_workers=M.fit_concurrency(features.sparkSession, len(names))) as pool:
+        futures = {n: pool.submit(fit_model, data, n, forest_trees, boosting_rounds) for n in names}
+        fitted = {n: futures[n].result() for n in names}
     scored = cut_lineage(score(fitted, data.rows))
     metrics, best = metrics_table(evaluate(scored, names))
     params = {"suite": suite, "forest_trees": forest_trees, "forest_depth": 10,
