@@ -1,16 +1,15 @@
 """Session helpers: building a session and locating shared scratch space.
 
 Jobs that cut lineage or stage tables write under the folder the cluster
-names in ``spark.checkpoint.dir``. That folder must be shared storage on a
-cluster; only a local-mode session without the setting gets a private
-folder created here.
+names in ``spark.checkpoint.dir``, which must be shared storage. A session
+without the setting gets a folder inside its warehouse, which the driver and
+the executors share as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "stratus", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job relies on.
 
     The session time zone is UTC because the collector clock is UTC and the
@@ -34,11 +34,14 @@ def build_session(app_name: str = "stratus", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if driver_memory:
         # Only takes effect when this call starts the JVM (local mode).
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -47,32 +50,19 @@ def build_session(app_name: str = "stratus", master: str | None = None,
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only locally.
-
-    On a cluster ``spark.checkpoint.dir`` must be set to shared storage; a
-    machine-local folder would vanish with its executor.
-    """
+    """The shared folder for checkpoints and staged tables."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage before running jobs")
-    root = tempfile.mkdtemp(prefix="stratus-checkpoint-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    sc.setCheckpointDir(root)
-    return root
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared scratch root."""
-    path = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh, uniquely named folder under the shared scratch root; its first writer creates it."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -83,3 +73,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Needed when the package is used from its folder instead of being
+    installed; on machines without that folder it changes nothing.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
