@@ -116,6 +116,8 @@ def near_pairs(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """All pairs ``x < y`` of distinct fingerprints (one long column) that differ in at most ``max_bits`` bits."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
+    # A fingerprint grows into dozens of keys, so few bytes must not mean few tasks.
+    values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), values.columns[0])
     close = (F.col("x") < F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= max_bits)
     found = _keyed(values, "x", every=False).alias("l").join(_keyed(values, "y", every=True).alias("r"), (F.col("l.key") == F.col("r.key")) & close)
     return found.select("x", "y").distinct()
