@@ -121,7 +121,7 @@ class LanguageModel:
         return out
 
 
-def fit_languages(docs: DataFrame, sample: int = 1500, max_grams: int = 60_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``.
 
     Counts n-grams in at most ``sample`` documents of each language, chosen
