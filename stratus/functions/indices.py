@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Exact decimal type for measurements: every reading carries at most a few
-# decimals, so casting to this type and averaging gives the exact mean.
-EXACT = "decimal(24,6)"
+# decimals, so casting to this type and averaging gives the exact mean. 28
+# digits in front of the point hold any broken reading too; what even they
+# don't hold counts as missing.
+EXACT = "decimal(34,6)"
 
 
 def exact(col: Column) -> Column:
-    return col.cast(EXACT)
+    return col.try_cast(EXACT)
 
 
 def round_half_up(col: Column, places: int) -> Column:
@@ -35,7 +37,7 @@ def exact_mean(col: Column) -> Column:
     correctly for any group under 20,000 values (a day holds at most 24
     hourly readings, a city history a few thousand days).
     """
-    return F.avg(col.cast(EXACT))
+    return F.avg(exact(col))
 
 
 def numpy_round(col: Column, places: int) -> Column:

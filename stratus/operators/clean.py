@@ -29,7 +29,7 @@ def typed_readings(bronze: DataFrame) -> DataFrame:
 
     ``crawled_at`` is parsed from the collector's ISO text as UTC; ``date``
     and ``hour`` are its UTC calendar day and hour. Records without a city
-    or a temperature are dropped; implausible values are kept. Lineage
+    or a temperature (NaN is none) are dropped; implausible values are kept. Lineage
     columns other than ``ingested_at`` are dropped.
     """
     crawled = parse_crawl_time(F.col("crawled_at").cast("string"))
@@ -45,9 +45,7 @@ def typed_readings(bronze: DataFrame) -> DataFrame:
             cols.append(utc_hour(crawled).alias(name))
         else:
             cols.append(_typed(F.col(name), dtype).alias(name))
-    return (bronze
-            .where(F.col("city").isNotNull() & F.col("temperature_c").isNotNull())
-            .select(*cols))
+    return bronze.select(*cols).where(F.col("city").isNotNull() & F.col("temperature_c").isNotNull())
 
 
 def hourly_dedup(typed: DataFrame) -> DataFrame:
@@ -90,12 +88,20 @@ def merge_new(existing: DataFrame, new: DataFrame,
 
     Existing rows are never updated. A NULL key never matches, so such rows
     are inserted. When both sides carry ``date`` (derived from
-    ``crawled_at``) it joins the keys too: equal crawl times share a date,
-    and a date-partitioned ``existing`` table is then pruned to the dates
-    the new batch touches.
+    ``crawled_at``) it joins the keys too: equal crawl times share a date.
     """
     join_keys = list(keys)
     if "crawled_at" in join_keys and "date" in existing.columns and "date" in new.columns:
         join_keys.append("date")
     inserted = new.join(existing.select(*join_keys), on=join_keys, how="left_anti")
     return inserted.select(*new.columns)
+
+
+def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a date-partitioned table on the dates that ``batch`` touches.
+
+    The distinct dates are looked up first and become a plain filter, so
+    only their partitions are read.
+    """
+    dates = [r["date"] for r in batch.select("date").where(F.col("date").isNotNull()).distinct().collect()]
+    return stored.where(F.col("date").isin(dates))

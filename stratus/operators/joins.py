@@ -1,11 +1,4 @@
-"""Joins against small sides, broadcast only behind a size check.
-
-A dimension such as the city list is small in practice but not bounded by
-construction. These helpers count the small side up to a limit first: under
-the limit it is broadcast (no shuffle of the large side); over it the join
-falls back to a regular shuffle join that adaptive execution can still
-re-plan or split for skew.
-"""
+"""Joins against a dimension or a short list of keys."""
 
 from __future__ import annotations
 
@@ -13,23 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-# Rows of a dimension that may be shipped to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | object, how: str = "inner") -> DataFrame:
+    """Join ``fact`` to a dimension that grows with the data.
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | object, how: str = "inner",
-                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(maybe_broadcast(dim, max_rows), on=on, how=how)
+    No broadcast is forced: Spark ships the dimension when its measured size
+    allows it, and otherwise shuffles both sides and splits hot keys.
+    """
+    return fact.join(dim, on=on, how=how)
 
 
 def semi_join_small(df: DataFrame, keys_df: DataFrame, on: Sequence[str], max_rows: int) -> DataFrame:

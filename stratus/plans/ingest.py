@@ -10,7 +10,7 @@ from stratus.functions.codes import COLLECTOR_TEXT, LIVE_TEXT
 from stratus.operators.joins import semi_join_small
 from stratus.plans.layers import Layers
 from stratus.schemas import BRONZE_SCHEMA, RAW_FIELDS
-from stratus.session import new_run_folder
+from stratus.session import cut_lineage, new_run_folder
 from stratus.sources import landing, payloads
 from stratus.sources.sinks import Warehouse
 
@@ -61,15 +61,37 @@ def live_panel(payload_rows: DataFrame, places: DataFrame, cities: list[str] | N
     return payloads.live_conditions(picked, places)
 
 
+def append_snapshots(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append the snapshots (city, ``refreshed_at``) not stored yet; returns all of ``rows``."""
+    rows = cut_lineage(rows)
+    keys = ["city", "refreshed_at"]
+    new = rows.join(warehouse.read(LIVE_TABLE).select(*keys), keys, "left_anti") if warehouse.exists(LIVE_TABLE) else rows
+    warehouse.append(new.select(*rows.columns), LIVE_TABLE)
+    return rows
+
+
 def live_weather_panel(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Current conditions of the default cities, appended to the snapshot table."""
+    """Current conditions of the default cities; their snapshots are kept with the time of the response."""
     layers = Layers(spark, data_dir)
     panel = live_panel(layers.payloads, layers.places)
     wh = warehouse or Warehouse(spark, new_run_folder(spark, "warehouse"))
-    wh.append(panel, LIVE_TABLE)
+    return append_snapshots(panel, wh).drop("refreshed_at")
+
+
+def live_snapshot_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every refresh of every city's live conditions, one row per city and time."""
+    layers = Layers(spark, data_dir)
+    wh = warehouse or Warehouse(spark, new_run_folder(spark, "warehouse"))
+    append_snapshots(payloads.live_conditions(layers.payloads, layers.places, every_refresh=True), wh)
     return wh.read(LIVE_TABLE)
 
 
+def payload_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads requested, accepted and rejected by reason, per collector run."""
+    layers = Layers(spark, data_dir)
+    return payloads.run_summary(layers.payloads, layers.places, layers.table("payload_runs"))
+
+
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered landing file with the highest batch number."""
     return landing.latest_batch(Layers(spark, data_dir).landing_files.select("file_name"))
@@ -101,9 +123,9 @@ def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TA
     if parsed.where(~F.col("ok")).limit(1).count() > 0:
         raise ValueError(f"landing file {name} is not a JSON array of records")
     records = landing.explode_records(parsed)
-    extras = landing.extra_fields(records)
+    extras = landing.extra_fields(records, landing.stored_schema(warehouse, table))
     out = landing.bronze_records(records, extras, ingested_at, name, seq)
-    warehouse.append(out, table)
+    landing.append_bronze(out, warehouse, table)
     return out.select(*BRONZE_SCHEMA.fieldNames())
 
 

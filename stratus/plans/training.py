@@ -310,22 +310,22 @@ def stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     Stops with an error at the first stage that fails.
     """
     layers = Layers(spark, data_dir)
-    split = _coded_split(spark, data_dir)
-    fills = P.fill_values(split.where(F.col(P.SPLIT) == P.TRAIN))
-    filled = P.apply_fill(split, fills)
-    gaps = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in P.FILLED_INPUTS)
-    counts = [
-        ("silver", layers.silver.count()),
-        ("daily", layers.daily_fresh.count()),
-        ("labelled", split.count()),
-        ("train", split.where(F.col(P.SPLIT) == P.TRAIN).count()),
-        ("test", split.where(F.col(P.SPLIT) == P.TEST).count()),
-    ]
     rows = []
-    for stage, n in counts:
-        rows.append((stage, n, n > 0))
+
+    def check(stage: str, df: DataFrame) -> None:
+        n = df.count()
         if n == 0:
             raise ValueError(f"stage {stage} has no rows")
+        rows.append((stage, n, True))
+
+    check("silver", layers.silver)
+    check("daily", layers.daily_fresh)
+    check("labelled", _matrix(spark, data_dir))
+    split = _coded_split(spark, data_dir)
+    check("train", split.where(F.col(P.SPLIT) == P.TRAIN))
+    check("test", split.where(F.col(P.SPLIT) == P.TEST))
+    filled = P.apply_fill(split, P.fill_values(split.where(F.col(P.SPLIT) == P.TRAIN)))
+    gaps = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in P.FILLED_INPUTS)
     n_gaps = filled.agg(F.sum(gaps)).first()[0] or 0
     if n_gaps:
         raise ValueError(f"{n_gaps} gaps remain among model inputs after filling")

@@ -40,10 +40,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Append rows; columns new to the table widen it."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        self._write(df, table, "append", partition_by)
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Replace rows and schema of a table, even when ``df`` reads that table.
@@ -51,11 +48,14 @@ class Warehouse:
         An existing table is rebuilt from a reliable checkpoint of ``df``, so
         overwriting never deletes files ``df`` still has to read.
         """
-        staged = cut_lineage(df) if self.exists(table) else df
-        writer = staged.write.mode("overwrite")
+        self._write(cut_lineage(df) if self.exists(table) else df, table, "overwrite", partition_by)
+
+    def _write(self, df: DataFrame, table: str, mode: str, partition_by: list[str] | None) -> None:
+        """Rows of a partition are gathered first, so it gets few files; large ones are split again."""
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+            df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(self.path(table))
+        else:
+            df.write.mode(mode).parquet(self.path(table))
 
     def count(self, table: str) -> int:
         return self.read(table).count()
@@ -77,6 +77,7 @@ def export_csv(df: DataFrame | None, path: str) -> tuple[bool, int]:
     (df.write.mode("overwrite")
        .option("header", True).option("encoding", "UTF-8")
        .option("quote", '"').option("escape", '"').option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
        .csv(path))
     return True, rows

@@ -75,7 +75,7 @@ def load_landing_batch(files: DataFrame, warehouse: Warehouse, batch_id: int,
         if not bad.isEmpty():
             bad.write.mode("overwrite").parquet(f"{warehouse.path(quarantine)}/batch_id={batch_id}")
         records = landing.explode_records(parsed, keep=["file_name", "source_seq"])
-        extras = landing.extra_fields(records)
+        extras = landing.extra_fields(records, landing.stored_schema(warehouse, table))
         out = landing.bronze_records(records, extras, datetime.now(timezone.utc))
         out.write.mode("overwrite").parquet(f"{warehouse.path(table)}/batch_id={batch_id}")
     finally:
@@ -97,13 +97,15 @@ def merge_silver_batch(bronze_rows: DataFrame, warehouse: Warehouse, table: str
     """Insert the batch's new city-hours into silver; returns the batch's typed rows.
 
     The batch is reduced to one reading per city and hour, then inserted
-    only for city-hours silver does not hold yet (keys matched with date, so
-    the date-partitioned table is pruned to the batch's dates).
+    only for city-hours silver does not hold yet. Only the partitions of the
+    batch's dates are read.
     """
     typed = clean.typed_readings(bronze_rows)
     fresh = clean.hourly_dedup(typed)
     if warehouse.exists(table):
-        fresh = fresh.join(warehouse.read(table).select(*SILVER_KEYS), on=SILVER_KEYS, how="left_anti")
+        fresh = cut_lineage(fresh)
+        stored = clean.on_dates_of(warehouse.read(table), fresh)
+        fresh = fresh.join(stored.select(*SILVER_KEYS), on=SILVER_KEYS, how="left_anti")
     warehouse.append(fresh.select(*SILVER_COLUMNS), table, partition_by=["date"])
     return typed
 
@@ -133,14 +135,13 @@ def refresh_daily_batch(bronze_rows: DataFrame, warehouse: Warehouse, silver_tab
     touched = cut_lineage(typed.select("city", "date").where(F.col("date").isNotNull()).distinct())
     if touched.isEmpty():
         return
-    dates = touched.select("date").distinct()
-    silver = warehouse.read(silver_table).join(touched, on=["city", "date"], how="left_semi")
+    silver = clean.on_dates_of(warehouse.read(silver_table), touched).join(touched, on=["city", "date"], how="left_semi")
     recount = rollup.daily_summary(silver.select(*SILVER_COLUMNS))
-    stored = (warehouse.read(table).join(dates, on="date", how="left_semi").select(*DAILY_COLUMNS)
+    stored = (clean.on_dates_of(warehouse.read(table), touched).select(*DAILY_COLUMNS)
               if warehouse.exists(table) else None)
     merged = rollup.accumulate_daily(stored, recount) if stored is not None else rollup.keep_fullest_day(recount)
     staged = cut_lineage(merged)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(warehouse.path(table)))
 
 
