@@ -167,24 +167,25 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
     return rows.mapInArrow(count, TOKENS).groupBy("word").agg(F.sum("n").alias("n"), F.sum("train").alias("train"))
 
 
-def score_texts(docs: DataFrame, training: Column, order: int = 5, frequent: int = 50_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 5, frequent: float = 2e-6) -> DataFrame:
     """Score every text with a model of the texts where ``training`` holds; one row per row of ``docs``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability by single
     token counts with one added to each) and ``score`` (by the trie). Null
-    text is empty: the end token alone.
+    text is empty: the end token alone. Words that make up at least the share
+    ``frequent`` of all tokens go to every task, so at most ``1 / frequent``.
     """
     training = F.coalesce(training, F.lit(False))
     words = cut_lineage(count_words(docs, training))
-    totals = words.agg(F.coalesce(F.sum("train"), F.lit(0)).alias("n"), F.count_if(F.col("train") > 0).alias("v")).first()
+    totals = words.agg(F.coalesce(F.sum("train"), F.lit(0)).alias("n"), F.count_if(F.col("train") > 0).alias("v"), F.sum("n").alias("every")).first()
     trie = fit_trie(docs.where(training), order)
     shared = docs.sparkSession.sparkContext.broadcast(trie)
     measured = words.select(
         "word", "n", (F.col("train") > 0).cast("long").alias("known"), F.log10((F.col("train") + 1) / F.lit(totals.n + totals.v + 1)).alias("base")
     )
-    # The most frequent words, a fixed number, go to every task; only the others are joined.
-    common = {bytes(r.word): (r.known, r.base) for r in measured.orderBy(F.desc("n"), "word").limit(frequent).collect()}
+    # Only the other words are joined.
+    common = {bytes(r.word): (r.known, r.base) for r in measured.where(F.col("n") >= frequent * (totals.every or 0)).collect()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums per text, and one per other word of it. The sums' own key cannot be a word."""

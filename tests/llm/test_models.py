@@ -72,7 +72,7 @@ def test_base_scores_and_counts_equal_a_count_by_hand(spark, texts, nothing):
     counts = Counter(w for r in rows if r.t for w in tokens(r.text))
     size = counts.total() + len(counts) + 1
     expected = sorted((r.doc_id, len(tokens(r.text)), sum(w in counts for w in tokens(r.text)), sum(math.log10((counts[w] + 1) / size) for w in tokens(r.text))) for r in rows)
-    for frequent in (2, 50_000):  # with most words joined, and with all at hand
+    for frequent in (0.2, 0.0):  # with most words joined, and with all at hand
         got = sorted(ppm.score_texts(texts.where("doc_id is not null"), training, frequent=frequent).collect())
         assert [(r.doc_id, r.n_tokens, r.n_known) for r in got] == [x[:3] for x in expected]
         assert [r.base_score for r in got] == pytest.approx([x[3] for x in expected])
