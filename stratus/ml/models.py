@@ -12,11 +12,14 @@ from dataclasses import dataclass, field
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stratus.schemas import TARGET
 
 SEED = 42
+# Split statistics a tree-growing task holds at a time, in MB, outside Spark's
+# managed memory. With more, a forest needs fewer passes over the training rows.
+TREE_MEMORY_MB = 32
 
 
 def assemble(df: DataFrame, inputs: list[str], out: str) -> DataFrame:
@@ -59,21 +62,20 @@ class Standardizer:
 
 
 def kmeans_best_of(train: DataFrame, features: str, k: int, starts: int = 10, seed: int = SEED,
-                   max_iter: int = 300, concurrency: int | None = None) -> KMeansModel:
+                   max_iter: int = 300, concurrency: int = 4) -> KMeansModel:
     """k-means with several seeded starts, keeping the lowest within-cluster cost.
 
     Lloyd iterations run until centres stop moving, so each final centre is
     the mean of the training rows assigned to it. The starts are independent
-    Spark jobs submitted from a few driver threads, so they share the
-    cluster instead of queueing; ties in cost go to the lower seed.
+    Spark jobs, ``concurrency`` of them at a time; ties in cost go to the
+    lower seed.
     """
     def fit(i: int) -> tuple[float, int, KMeansModel]:
         model = KMeans(k=k, seed=seed + i, featuresCol=features, predictionCol="_cluster",
                        maxIter=max_iter, tol=1e-12).fit(train)
         return model.summary.trainingCost, i, model
 
-    workers = fit_concurrency(train.sparkSession) if concurrency is None else concurrency
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, starts))) as pool:
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
         results = list(pool.map(fit, range(starts)))
     return min(results, key=lambda r: (r[0], r[1]))[2]
 
@@ -146,45 +148,8 @@ def ridge_regression(train: DataFrame, features: str, alpha: float = 1.0,
                             fitIntercept=True, solver="normal")
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def tree_memory_mb(spark: SparkSession) -> int:
-    """Histogram memory per tree-growing task, in MB.
-
-    Every concurrently running task holds its own split histograms outside
-    Spark's managed memory, so the budget is a quarter of each task's share
-    of the heap of the process running the tasks (the driver in local mode),
-    at least 8 MB. It is capped at 64 MB:
-    smaller node groups shuffle smaller histograms per pass, which measured
-    faster than Spark's 256 MB default for depth-10 forests.
-    """
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
-    slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return max(8, min(64, heap // max(1, slots) // 4))
-
-
-def fit_concurrency(spark: SparkSession, wanted: int = 4) -> int:
-    """How many independent fits to run at once from driver threads.
-
-    Concurrent tree learners each hold split statistics, so a process with
-    less than 4 GB of heap (a small local driver) fits one model at a time.
-    """
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
-    return wanted if heap >= 4096 else 1
-
-
 def random_forest(features: str, label: str = TARGET, num_trees: int = 200, max_depth: int = 10,
-                  seed: int = SEED, memory_mb: int = 64) -> RandomForestRegressor:
+                  seed: int = SEED, memory_mb: int = TREE_MEMORY_MB) -> RandomForestRegressor:
     """200 bootstrapped regression trees, depth at most 10, 2 rows a leaf, all inputs per split."""
     return RandomForestRegressor(featuresCol=features, labelCol=label, predictionCol="_pred",
                                  numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=2,
@@ -194,7 +159,7 @@ def random_forest(features: str, label: str = TARGET, num_trees: int = 200, max_
 
 
 def gradient_boosting(features: str, label: str = TARGET, rounds: int = 150, max_depth: int = 5,
-                      seed: int = SEED, memory_mb: int = 64) -> GBTRegressor:
+                      seed: int = SEED, memory_mb: int = TREE_MEMORY_MB) -> GBTRegressor:
     """Squared-loss boosting: 150 rounds, depth 5, rate 0.1, 80% row samples."""
     return GBTRegressor(featuresCol=features, labelCol=label, predictionCol="_pred",
                         maxIter=rounds, maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8,

@@ -1,17 +1,19 @@
 """Training data: labelled matrix, city codes, train/test splits and imputation.
 
 Split cutoffs and fill values are a handful of scalars computed by Spark
-aggregates; only those scalars reach the driver. Global windows here run
-over distinct dates or distinct cities, never over observations.
+aggregates; only those scalars reach the driver. The only global window runs
+over distinct dates.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.operators.joins import join_dimension
+from stratus.operators.order import with_position
 from stratus.schemas import CITY_CODE, MODEL_INPUTS, TARGET
 
 SPLIT = "split"
@@ -22,19 +24,24 @@ FILLED_INPUTS = MODEL_INPUTS + [CITY_CODE]
 
 
 def training_matrix(features: DataFrame) -> DataFrame:
-    """Labelled feature rows with the 32 model inputs in model order."""
+    """Labelled feature rows with the 32 model inputs, or those of them that the table has, in model order."""
     return (features.where(F.col(TARGET).isNotNull())
-            .select("city", "country", "date", *MODEL_INPUTS, TARGET))
+            .select("city", "country", "date", *[c for c in MODEL_INPUTS if c in features.columns], TARGET))
+
+
+def filled_inputs(matrix: DataFrame) -> list[str]:
+    """The inputs a matrix offers to a model: its feature columns in model order, then the city code."""
+    return [c for c in FILLED_INPUTS if c in matrix.columns or c == CITY_CODE]
 
 
 def encode_city(matrix: DataFrame) -> DataFrame:
     """0-based code of each labelled city in code-point order.
 
-    The code is used as a number. The ranking window runs over distinct
-    cities only.
+    The code is used as a number.
     """
     cities = matrix.select("city").where(F.col("city").isNotNull()).distinct()
-    return cities.select("city", (F.row_number().over(Window.orderBy("city")) - 1).cast("int").alias(CITY_CODE))
+    return with_position(cities, ["city"], "_position").select(
+        "city", (F.col("_position") - 1).cast("int").alias(CITY_CODE))
 
 
 def with_city_code(df: DataFrame, codes: DataFrame) -> DataFrame:
@@ -47,58 +54,55 @@ def _row_quantile_index(n: int, q: float) -> int:
     return int(round(q * (n - 1)))
 
 
-def main_split(matrix: DataFrame, q: float = 0.8) -> DataFrame:
-    """Add ``split``: train up to the date at the q-th row quantile, test after.
-
-    The cutoff is the date at 0-based index rint(q*(n-1)) of every row's
-    date in ascending order, repeats included. When that leaves no test
-    row, ``fallback_split`` decides instead.
-    """
+def main_cutoff(matrix: DataFrame, q: float = 0.8) -> dt.date:
+    """The date at 0-based index rint(q*(n-1)) of every row's date in ascending order, repeats included."""
     n = matrix.count()
     if n == 0:
         raise ValueError("no labelled rows to split")
     idx = _row_quantile_index(n, q)
     per_date = matrix.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
     running = F.sum("n").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
-    cutoff = per_date.select("date", running.alias("upto")).where(F.col("upto") > idx).agg(F.min("date")).first()[0]
-    labelled = matrix.withColumn(SPLIT, F.when(F.col("date") <= F.lit(cutoff), TRAIN).otherwise(TEST))
-    if labelled.where(F.col(SPLIT) == TEST).isEmpty():
-        return fallback_split(matrix)
-    return labelled
+    return per_date.select("date", running.alias("upto")).where(F.col("upto") > idx).agg(F.min("date")).first()[0]
+
+
+def split_at(matrix: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Add ``split``: train up to the cutoff date, test after it."""
+    return matrix.withColumn(SPLIT, F.when(F.col("date") <= F.lit(cutoff), TRAIN).otherwise(TEST))
+
+
+def main_split(matrix: DataFrame, cutoff: dt.date | None = None) -> DataFrame:
+    """Train up to ``main_cutoff``; when that leaves no test row, ``fallback_split`` decides instead."""
+    labelled = split_at(matrix, cutoff or main_cutoff(matrix))
+    return fallback_split(matrix) if labelled.where(F.col(SPLIT) == TEST).isEmpty() else labelled
 
 
 def fallback_split(matrix: DataFrame, share: float = 0.2) -> DataFrame:
     """Hold out the last max(1, floor(share*n)) rows in (city, date) order.
 
-    This holds out the last cities, not the latest dates. Each row's
-    position is its city's offset (a running total over distinct cities)
-    plus its rank within the city, so no single task sorts every row.
+    This holds out the last cities, not the latest dates. A city with two
+    countries on one day orders them by name.
     """
     n = matrix.count()
     held = max(1, math.floor(share * n))
-    per_city = matrix.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_city.select("city", (F.sum("n").over(
-        Window.orderBy("city").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"))
-    in_city = F.row_number().over(Window.partitionBy("city").orderBy("date", "country"))
-    ranked = matrix.withColumn("_rn", in_city)
-    pos = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn")
-    return (join_dimension(ranked, offsets.withColumnRenamed("offset", "_offset"), on="city", how="left")
-            .withColumn(SPLIT, F.when(pos > n - held, TEST).otherwise(TRAIN))
-            .select(*matrix.columns, SPLIT))
+    return (with_position(matrix, ["city", "date", "country"], "_position")
+            .select(*matrix.columns, F.when(F.col("_position") > n - held, TEST).otherwise(TRAIN).alias(SPLIT)))
 
 
-def variant_split(matrix: DataFrame, q: float = 0.8) -> DataFrame:
-    """Train up to the distinct date at index floor(q*d), test after it.
-
-    Fails when either side is empty (five distinct dates or fewer).
-    """
+def variant_cutoff(matrix: DataFrame, q: float = 0.8) -> dt.date:
+    """The distinct date at 0-based index floor(q*d) of d."""
     dates = matrix.select("date").distinct()
-    d = dates.count()
-    idx = math.floor(q * d)
-    cutoff = dates.orderBy("date").offset(idx).limit(1).first()
+    cutoff = dates.orderBy("date").offset(math.floor(q * dates.count())).limit(1).first()
     if cutoff is None:
         raise ValueError("variant split: no distinct date at the cutoff index")
-    labelled = matrix.withColumn(SPLIT, F.when(F.col("date") <= F.lit(cutoff[0]), TRAIN).otherwise(TEST))
+    return cutoff[0]
+
+
+def variant_split(matrix: DataFrame, cutoff: dt.date | None = None) -> DataFrame:
+    """Train up to ``variant_cutoff``, test after it.
+
+    Fails when either side is empty (five distinct dates or fewer).
+    """
+    labelled = split_at(matrix, cutoff or variant_cutoff(matrix))
     sides = {r[SPLIT] for r in labelled.select(SPLIT).distinct().collect()}
     if sides != {TRAIN, TEST}:
         raise ValueError(f"variant split leaves only {sorted(sides)} rows; need both train and test")

@@ -9,12 +9,13 @@ trees and ridge regression on 33 inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stratus.functions.indices import numpy_round, prediction_errors
 from stratus.ml import models as M
@@ -26,8 +27,7 @@ from stratus.session import cut_lineage
 MAIN, VARIANT = "main", "variant"
 MAIN_MODELS = ["LinearRegression", "KMeans", "RandomForest"]
 VARIANT_MODELS = ["RandomForest", "GradientBoosting", "Ridge"]
-MAIN_INPUTS = P.FILLED_INPUTS + [CLUSTER]
-VARIANT_INPUTS = P.FILLED_INPUTS
+TREE_MODELS = {"RandomForest", "GradientBoosting"}
 RAW, STD = "x_raw", "x_std"
 
 
@@ -35,18 +35,47 @@ def pred_col(model_name: str) -> str:
     return f"pred_{model_name.lower()}"
 
 
+@dataclass(frozen=True)
+class FitSizes:
+    """How large the models grow, how many k-means starts compete, and the memory of a tree-growing task."""
+
+    forest_trees: int = 200
+    boosting_rounds: int = 150
+    cluster_starts: int = 10
+    tree_memory_mb: int = M.TREE_MEMORY_MB
+
+
 @dataclass
-class SuiteData:
-    """Labelled rows ready for fitting, with everything needed to score new rows."""
+class Preparation:
+    """What turns feature rows into model inputs: fitted on the training rows, applied to any."""
 
     suite: str
-    rows: DataFrame
+    inputs: list[str]
     fills: dict[str, float]
     codes: DataFrame
     scaler: M.Standardizer
-    inputs: list[str]
     cluster_model: KMeansModel | None = None
 
+    def vectors(self, df: DataFrame) -> DataFrame:
+        """Code, fill, cluster and vectorise rows shaped like the feature table."""
+        filled = P.apply_fill(P.with_city_code(df, self.codes), self.fills)
+        if self.suite == MAIN:
+            filled = with_cluster(filled, list(self.fills), self.cluster_model)
+        return self.scaler.transform(M.assemble(filled, self.inputs, RAW), STD)
+
+
+def with_cluster(filled: DataFrame, inputs: list[str], model: KMeansModel | None) -> DataFrame:
+    return M.assign_clusters(model, M.assemble(filled, inputs, "_filled"), "_filled", CLUSTER).drop("_filled")
+
+
+@dataclass
+class SuiteData:
+    """Labelled rows ready for fitting, the date that splits them and how they were prepared."""
+
+    preparation: Preparation
+    rows: DataFrame
+    cutoff: dt.date
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col(P.SPLIT) == P.TRAIN)
@@ -55,70 +84,62 @@ class SuiteData:
     def test(self) -> DataFrame:
         return self.rows.where(F.col(P.SPLIT) == P.TEST)
 
-    def vectors(self, df: DataFrame) -> DataFrame:
-        """Code, fill, cluster and vectorise rows shaped like the feature table."""
-        coded = P.with_city_code(df, self.codes)
-        filled = P.apply_fill(coded, self.fills)
-        if self.suite == MAIN:
-            filled = M.assign_clusters(self.cluster_model, M.assemble(filled, P.FILLED_INPUTS, "_x33"),
-                                       "_x33", CLUSTER).drop("_x33")
-        with_raw = M.assemble(filled, self.inputs, RAW)
-        return self.scaler.transform(with_raw, STD)
-
 
 def cluster_k(n_train: int) -> int:
     return min(5, n_train)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Checkpoint rows over at least one partition per core; larger tables keep the partitions of their size."""
+    held = cut_lineage(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = held.select(F.spark_partition_id()).distinct().count()
+    return held if partitions >= cores else cut_lineage(held.repartition(cores))
+
+
 def prepare(features: DataFrame, suite: str = MAIN, cluster_starts: int = 10) -> SuiteData:
     """Labelled matrix with city codes, split, training-mean fills and vectors.
 
-    The prepared rows are checkpointed: every model and metric reads them
-    several times, and the checkpoint keeps the feature windows from being
-    recomputed or lost with an executor.
+    Inputs that the feature table lacks are left out; one that holds only
+    NULL stays. The prepared rows are checkpointed: every model and metric
+    reads them several times, and the checkpoint keeps the feature windows
+    from being recomputed or lost with an executor.
     """
-    spark = features.sparkSession
-    # Iterative fitting wants every core busy: small adaptive shuffles may
-    # have coalesced the feature table into a few partitions.
-    parallelism = spark.sparkContext.defaultParallelism
-    matrix = cut_lineage(P.training_matrix(features).repartition(parallelism))
-    codes = P.encode_city(matrix)
+    matrix = cut_lineage(P.training_matrix(features))
+    codes = cut_lineage(P.encode_city(matrix))
     coded = P.with_city_code(matrix, codes)
-    split = P.main_split(coded) if suite == MAIN else P.variant_split(coded)
-    split = cut_lineage(split.repartition(parallelism))
+    cutoff = P.main_cutoff(matrix) if suite == MAIN else P.variant_cutoff(matrix)
+    split = spread(P.main_split(coded, cutoff) if suite == MAIN else P.variant_split(coded, cutoff))
     train = split.where(F.col(P.SPLIT) == P.TRAIN)
     if train.isEmpty() or split.where(F.col(P.SPLIT) == P.TEST).isEmpty():
         raise ValueError("the split leaves train or test empty")
-    fills = P.fill_values(train)
+    inputs = P.filled_inputs(matrix)
+    fills = P.fill_values(train, inputs)
     filled = P.apply_fill(split, fills)
     cluster_model = None
-    inputs = VARIANT_INPUTS
     if suite == MAIN:
-        inputs = MAIN_INPUTS
-        with33 = M.assemble(filled, P.FILLED_INPUTS, "_x33")
-        train33 = with33.where(F.col(P.SPLIT) == P.TRAIN)
-        k = cluster_k(train33.count())
+        points = M.assemble(filled.where(F.col(P.SPLIT) == P.TRAIN), inputs, "_filled")
+        k = cluster_k(points.count())
         if k >= 2:
-            cluster_model = M.kmeans_best_of(train33, "_x33", k, starts=cluster_starts)
-        filled = M.assign_clusters(cluster_model, with33, "_x33", CLUSTER).drop("_x33")
-    with_raw = M.assemble(filled, inputs, RAW)
-    scaler = M.Standardizer.fit(with_raw.where(F.col(P.SPLIT) == P.TRAIN), inputs)
-    rows = cut_lineage(scaler.transform(with_raw, STD)).persist()
-    return SuiteData(suite, rows, fills, codes, scaler, inputs, cluster_model)
+            cluster_model = M.kmeans_best_of(points, "_filled", k, starts=cluster_starts)
+        filled = with_cluster(filled, inputs, cluster_model)
+        inputs = inputs + [CLUSTER]
+    scaler = M.Standardizer.fit(filled.where(F.col(P.SPLIT) == P.TRAIN), inputs)
+    rows = cut_lineage(scaler.transform(M.assemble(filled, inputs, RAW), STD)).persist()
+    return SuiteData(Preparation(suite, inputs, fills, codes, scaler, cluster_model), rows, cutoff)
 
 
-def fit_model(data: SuiteData, name: str, forest_trees: int = 200, boosting_rounds: int = 150):
+def fit_model(data: SuiteData, name: str, sizes: FitSizes = FitSizes()):
     """Fit one named model of a suite on the training rows."""
     train = data.train
     if name == "LinearRegression":
         return M.linear_regression(STD).fit(train)
     if name == "KMeans":
         return M.fit_cluster_mean(train, STD)
-    memory = M.tree_memory_mb(train.sparkSession)
     if name == "RandomForest":
-        return M.random_forest(RAW, num_trees=forest_trees, memory_mb=memory).fit(train)
+        return M.random_forest(RAW, num_trees=sizes.forest_trees, memory_mb=sizes.tree_memory_mb).fit(train)
     if name == "GradientBoosting":
-        return M.gradient_boosting(RAW, rounds=boosting_rounds, memory_mb=memory).fit(train)
+        return M.gradient_boosting(RAW, rounds=sizes.boosting_rounds, memory_mb=sizes.tree_memory_mb).fit(train)
     if name == "Ridge":
         return M.ridge_regression(train, STD).fit(train)
     raise ValueError(f"unknown model {name}")
@@ -226,39 +247,23 @@ def full_predictions(scored: DataFrame, best: str) -> DataFrame:
                          numpy_round(predicted - F.col(TARGET), 2).alias("prediction_error"))
 
 
-def forecast(data: SuiteData, model, best: str, features: DataFrame) -> DataFrame:
+def forecast(preparation: Preparation, model, best: str, features: DataFrame) -> DataFrame:
     """Tomorrow's mean temperature per city from its latest feature row.
 
     Cities without labelled rows get the training mean as their code, like
-    any other gap, and still receive a forecast.
+    any other gap, and still receive a forecast. A reported column that the
+    feature table lacks is NULL.
     """
-    latest = latest_rows(features)
-    scored = M.predict(model, data.vectors(latest), "_forecast")
-    return scored.select(
-        "city", "country", "date", "avg_temp_c", "avg_humidity", "avg_wind_speed_kmh",
-        F.col("comfort_score").cast("double"), F.col("weather_severity").cast("int"),
-        numpy_round(F.col("_forecast"), 2).alias("forecast_temp_next_day"),
-        F.date_add("date", 1).alias("forecast_date"), F.lit(best).alias("model_name"))
+    def reported(name: str, dtype: str) -> Column:
+        return (F.col(name) if name in features.columns else F.lit(None)).cast(dtype).alias(name)
 
-
-def summary(metrics: DataFrame, best: str, data: SuiteData, test_preds: DataFrame) -> DataFrame:
-    """One row: winner, its test metrics, sizes and within-1/2 degree shares."""
-    m = metrics.where(F.col("model") == best).select("rmse_test", "mae_test", "r2_test")
-    sizes = data.rows.agg(
-        F.count(F.when(F.col(P.SPLIT) == P.TRAIN, 1)).alias("train_rows"),
-        F.count(F.when(F.col(P.SPLIT) == P.TEST, 1)).alias("test_rows"),
-        F.countDistinct("city").alias("n_cities"))
-    within = test_preds.agg(numpy_round(F.lit(100.0) * F.avg("within_1deg"), 1).alias("within_1deg_pct"),
-                            numpy_round(F.lit(100.0) * F.avg("within_2deg"), 1).alias("within_2deg_pct"))
-    parts = m.select(F.lit(best).alias("best_model"), "*").collect()[0].asDict()
-    parts.update(sizes.first().asDict())
-    parts.update(within.first().asDict())
-    parts["n_features"] = len(P.FILLED_INPUTS)
-    cols = ["best_model", "rmse_test", "mae_test", "r2_test", "n_features", "train_rows", "test_rows",
-            "n_cities", "within_1deg_pct", "within_2deg_pct"]
-    schema = ("best_model string, rmse_test double, mae_test double, r2_test double, n_features bigint, "
-              "train_rows bigint, test_rows bigint, n_cities bigint, within_1deg_pct double, within_2deg_pct double")
-    return data.rows.sparkSession.createDataFrame([tuple(parts[c] for c in cols)], schema)
+    # Filling replaces gaps among the inputs, so the reported values are set aside first.
+    shown = F.struct(*[reported(c, "double") for c in ("avg_temp_c", "avg_humidity", "avg_wind_speed_kmh", "comfort_score")],
+                     reported("weather_severity", "int"))
+    scored = M.predict(model, preparation.vectors(latest_rows(features).withColumn("_shown", shown)), "_forecast")
+    return scored.select("city", "country", "date", "_shown.*",
+                         numpy_round(F.col("_forecast"), 2).alias("forecast_temp_next_day"),
+                         F.date_add("date", 1).alias("forecast_date"), F.lit(best).alias("model_name"))
 
 
 @dataclass
@@ -268,36 +273,62 @@ class TrainedSuite:
     scored: DataFrame
     metrics: DataFrame
     best: str
-    params: dict = field(default_factory=dict)
+    params: dict
 
     @property
     def model_names(self) -> list[str]:
         return list(self.models)
 
 
-def train_suite(features: DataFrame, suite: str = MAIN, forest_trees: int = 200,
-                boosting_rounds: int = 150, cluster_starts: int = 10) -> TrainedSuite:
+def train_suite(features: DataFrame, suite: str = MAIN, sizes: FitSizes = FitSizes()) -> TrainedSuite:
     """Prepare, fit every model of the suite, score all rows and compare."""
-    data = prepare(features, suite, cluster_starts=cluster_starts)
+    data = prepare(features, suite, cluster_starts=sizes.cluster_starts)
     names = MAIN_MODELS if suite == MAIN else VARIANT_MODELS
-    # The models are independent Spark jobs: fitting them from parallel
-    # driver threads lets a short fit run while the forest grows.
-    with ThreadPoolExecutor(max_workers=M.fit_concurrency(features.sparkSession, len(names))) as pool:
-        futures = {n: pool.submit(fit_model, data, n, forest_trees, boosting_rounds) for n in names}
-        fitted = {n: futures[n].result() for n in names}
+    # Tree learners hold split statistics in memory, so they run one after the
+    # other; the light fits run beside them.
+    groups = [[n for n in names if n in TREE_MODELS], [n for n in names if n not in TREE_MODELS]]
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        fits = pool.map(lambda group: [(n, fit_model(data, n, sizes)) for n in group], groups)
+        found = dict(fit for group in fits for fit in group)
+    fitted = {n: found[n] for n in names}
     scored = cut_lineage(score(fitted, data.rows))
     metrics, best = metrics_table(evaluate(scored, names))
-    params = {"suite": suite, "forest_trees": forest_trees, "forest_depth": 10,
-              "boosting_rounds": boosting_rounds, "cluster_starts": cluster_starts, "seed": M.SEED}
+    counts = scored.agg(
+        F.count(F.when(F.col(P.SPLIT) == P.TRAIN, 1)).alias("train_rows"),
+        F.count(F.when(F.col(P.SPLIT) == P.TEST, 1)).alias("test_rows"),
+        F.countDistinct("city").alias("n_cities")).first().asDict()
+    params = asdict(sizes) | counts | {"n_features": len(data.preparation.fills), "split_date": str(data.cutoff),
+                                       "seed": M.SEED}
     return TrainedSuite(data, fitted, scored, metrics, best, params)
 
 
-def run_record(trained: TrainedSuite, run_id: str, run_at, model_path: str) -> DataFrame:
+def summary(trained: TrainedSuite, test_preds: DataFrame) -> DataFrame:
+    """One row: winner, its test metrics, sizes and within-1/2 degree shares."""
+    sizes = [F.lit(trained.params[c]).cast("bigint").alias(c)
+             for c in ("n_features", "train_rows", "test_rows", "n_cities")]
+    within = test_preds.agg(numpy_round(F.lit(100.0) * F.avg("within_1deg"), 1).alias("within_1deg_pct"),
+                            numpy_round(F.lit(100.0) * F.avg("within_2deg"), 1).alias("within_2deg_pct"))
+    best = trained.metrics.where("is_best").select(F.col("model").alias("best_model"), "rmse_test", "mae_test",
+                                                   "r2_test", *sizes)
+    return best.join(F.broadcast(within))
+
+
+METRIC_COLUMNS = ["rmse_train", "rmse_test", "mae_test", "r2_test"]
+
+
+def run_record(trained: TrainedSuite, run_id: str, run_at: dt.datetime, model_path: str) -> DataFrame:
     """One row describing a run: parameters, per-model metrics, winner and model path."""
-    metrics = {r["model"]: {k: r[k] for k in ("rmse_train", "rmse_test", "mae_test", "r2_test")}
-               for r in trained.metrics.collect()}
-    row = (run_id, run_at, trained.data.suite, json.dumps(trained.params, sort_keys=True),
+    metrics = {r["model"]: {k: r[k] for k in METRIC_COLUMNS} for r in trained.metrics.collect()}
+    row = (run_id, run_at, trained.data.preparation.suite, json.dumps(trained.params, sort_keys=True),
            json.dumps(metrics, sort_keys=True), trained.best, model_path)
     schema = ("run_id string, run_at timestamp, suite string, params string, metrics string, "
               "best_model string, model_path string")
     return trained.scored.sparkSession.createDataFrame([row], schema)
+
+
+def compare_runs(runs: DataFrame) -> DataFrame:
+    """One row per recorded run and model: the run's sizes and split date, the model's metrics, and who won."""
+    params = F.from_json("params", "n_features bigint, train_rows bigint, test_rows bigint, split_date date, n_cities bigint")
+    metrics = F.from_json("metrics", f"map<string, struct<{', '.join(f'{c}: double' for c in METRIC_COLUMNS)}>>")
+    return (runs.select("run_id", "run_at", "suite", "best_model", params.alias("p"), F.explode(metrics).alias("model", "m"))
+            .select("run_id", "run_at", "suite", "model", "p.*", "m.*", (F.col("model") == F.col("best_model")).alias("is_best")))

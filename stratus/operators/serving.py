@@ -1,9 +1,8 @@
 """Dashboard views over the gold and model tables.
 
 Rankings carry an explicit ``rank`` column instead of relying on row order,
-so results stay correct after any repartitioning. Rankings run over
-one-row-per-city (or per-model) tables; the global windows they use are
-bounded by the number of cities, not by the number of observations.
+so results stay correct after any repartitioning. Cities grow with the data,
+so no ranking of them sorts all of them in one task (``stratus.operators.order``).
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.functions import indices as ix
 from stratus.operators.joins import semi_join_small
+from stratus.operators.order import with_position, with_rank
 
 
 def current_kpis(latest: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def current_kpis(latest: DataFrame) -> DataFrame:
 def distinct_cities(daily: DataFrame) -> DataFrame:
     """Sorted distinct cities with their 1-based position (code-point order)."""
     cities = daily.select("city").where(F.col("city").isNotNull()).distinct()
-    return cities.select("city", F.row_number().over(Window.orderBy("city")).cast("int").alias("position"))
+    return with_position(cities, ["city"], "position").withColumn("position", F.col("position").cast("int"))
 
 
 def first_cities(daily: DataFrame, n: int) -> DataFrame:
@@ -64,16 +64,14 @@ def temperature_pivot(daily: DataFrame, cities: Sequence[str]) -> DataFrame:
 
 def current_ranking(latest: DataFrame) -> DataFrame:
     """Cities by current temperature, hottest first, with a colour band."""
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("temperature_c"))).cast("int")
-    return latest.select("city", "country", "temperature_c", "humidity", "weather_desc",
-                         "crawled_at", rank.alias("rank"),
-                         ix.band(F.col("temperature_c"), ix.CURRENT_TEMP_BANDS).alias("temp_band"))
+    return with_rank(latest, "temperature_c").select(
+        "city", "country", "temperature_c", "humidity", "weather_desc", "crawled_at", "rank",
+        ix.band(F.col("temperature_c"), ix.CURRENT_TEMP_BANDS).alias("temp_band"))
 
 
 def climate_ranking(stats: DataFrame) -> DataFrame:
     """Cities by long-run mean temperature, warmest first; NULL ranks last."""
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("overall_avg_temp"))).cast("int")
-    return stats.select("city", "country", "overall_avg_temp", rank.alias("rank"))
+    return with_rank(stats, "overall_avg_temp").select("city", "country", "overall_avg_temp", "rank")
 
 
 def daily_trends(daily: DataFrame) -> DataFrame:
@@ -96,9 +94,9 @@ def recent_ingests(bronze: DataFrame, n: int = 5) -> DataFrame:
 
 def forecast_ranking(forecast: DataFrame) -> DataFrame:
     """Cities by tomorrow's forecast, hottest first, with a colour band."""
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("forecast_temp_next_day"))).cast("int")
-    return forecast.select("city", "forecast_temp_next_day", "forecast_date", rank.alias("rank"),
-                           ix.band(F.col("forecast_temp_next_day"), ix.DAILY_TEMP_BANDS).alias("band"))
+    return with_rank(forecast, "forecast_temp_next_day").select(
+        "city", "forecast_temp_next_day", "forecast_date", "rank",
+        ix.band(F.col("forecast_temp_next_day"), ix.DAILY_TEMP_BANDS).alias("band"))
 
 
 def city_predictions(test_predictions: DataFrame, city: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratus.functions.codes import COLLECTOR_TEXT, LIVE_TEXT
 from stratus.operators.joins import semi_join_small
 from stratus.plans.layers import Layers
-from stratus.schemas import BRONZE_SCHEMA, RAW_FIELDS
+from stratus.schemas import BRONZE_SCHEMA, RAW_COLUMNS, RAW_FIELDS
 from stratus.session import cut_lineage, new_run_folder
 from stratus.sources import landing, payloads
 from stratus.sources.sinks import Warehouse
@@ -20,10 +20,16 @@ LIVE_TABLE = "live_weather_snapshots"
 LIVE_CITY_COUNT = 9
 
 
-def crawl_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted API payloads flattened into observation records."""
+def crawl_batch(spark: SparkSession, data_dir: str, landing_folder: str | None = None) -> DataFrame:
+    """Collector job: accepted API payloads as observation records, landed as one file for each run.
+
+    Rejected payloads never fail a run; ``payload_rejects`` lists them.
+    """
     layers = Layers(spark, data_dir)
-    return payloads.crawl_batch(layers.payloads, layers.places)
+    records = cut_lineage(payloads.crawl_batch(layers.payloads, layers.places))
+    runs = layers.payloads.select("fetch_id").join(layers.table("payload_runs").select("fetch_id", "run_id"), "fetch_id", "left")
+    landing.write_runs(records, runs, landing_folder or new_run_folder(spark, "landing"))
+    return records
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +38,6 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_rejects(layers.payloads, layers.places)
 
 
-def collect_run(payload_rows: DataFrame, places: DataFrame, landing_folder: str, seq: int) -> int:
-    """Collector job for one run's payloads: land accepted records, set rejects aside.
-
-    Accepted records go to ``weather_latest<seq>.json`` in the landing
-    folder; rejected payloads are returned by ``payloads.payload_rejects``
-    and never fail the run. Returns the number of records landed.
-    """
-    records = payloads.crawl_batch(payload_rows, places)
-    return landing.write_landing_file(records, f"{landing_folder.rstrip('/')}/weather_latest{seq}.json")
-
-
 def describe_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather codes in successful payloads with both descriptions and counts."""
     return payloads.describe_codes(Layers(spark, data_dir).payloads)
@@ -107,6 +102,67 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_rejects(Layers(spark, data_dir).landing_files.select("file_name", "content"))
 
 
+def landing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of all landing files, those uploaded by hand included, and the kinds of their values."""
+    layers = Layers(spark, data_dir)
+    columns = ["file_name", "landed_at", "content"]
+    return landing.landing_fields(layers.landing_files.select(*columns).unionByName(layers.table("uploaded_files").select(*columns)))
+
+
+def audit_loads(bronze: DataFrame) -> DataFrame:
+    """One row per landing file in bronze: its loads, rows, distinct records, unusable rows, and how late it came.
+
+    Rows are counted per distinct record first, which spreads a file that
+    holds much of the table over all tasks.
+    """
+    source = ["source_file", "source_seq"]
+    crawled = F.try_to_timestamp("crawled_at")
+    unusable = F.count_if(F.col("city").isNull() | F.col("temperature_c").isNull())
+    per_record = bronze.groupBy(*source, *RAW_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), unusable.alias("bad"), F.min("ingested_at").alias("first_ingested_at"))
+    files = per_record.groupBy(*source).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("records"), F.sum("bad").alias("unusable_rows"),
+        F.min(crawled).alias("first_crawled_at"), F.max(crawled).alias("last_crawled_at"),
+        F.min("first_ingested_at").alias("first_ingested_at"))
+    loads = bronze.groupBy(F.col("source_file").alias("_file"), F.col("source_seq").alias("_seq")).agg(
+        F.count_distinct("ingested_at").alias("loads"))
+    same_file = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("source_seq").eqNullSafe(F.col("_seq"))
+    delay = (F.unix_micros("first_ingested_at") - F.unix_micros("last_crawled_at")) / 1e6
+    return files.join(loads, same_file).select(
+        *source, "loads", "rows", "records", "unusable_rows",
+        "first_crawled_at", "last_crawled_at", "first_ingested_at", delay.alias("delay_seconds"))
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each landing file was loaded, what it repeated and how late it came."""
+    return audit_loads(Layers(spark, data_dir).bronze)
+
+
+def api_forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the weather API's own daily forecasts against observed temperatures, by days ahead.
+
+    Observed values outside [-60, 60] are sentinels and don't count.
+    """
+    layers = Layers(spark, data_dir)
+    observed = layers.daily_history.select("city", "date", "max_temp_c", "min_temp_c").where(
+        F.col("max_temp_c").between(-60, 60) & F.col("min_temp_c").between(-60, 60))
+    pairs = payloads.daily_forecasts(layers.payloads, layers.places).dropna().join(observed, ["city", "date"])
+    errors = {side: F.col(f"forecast_{side}") - F.col(f"{side}_temp_c") for side in ("max", "min")}
+    return pairs.groupBy("days_ahead").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        *[measure for side, error in errors.items()
+          for measure in (F.avg(F.abs(error)).alias(f"{side}_mae"), F.avg(error).alias(f"{side}_bias"))])
+
+
+INGEST_AUDIT_SQL = f"""WITH r AS (SELECT *, TRY_CAST(crawled_at AS TIMESTAMPTZ) AS crawled FROM readings)
+SELECT source_file, source_seq, count(DISTINCT ingested_at) AS loads, count(*) AS "rows",
+       count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in RAW_COLUMNS)})) AS records,
+       count(*) FILTER (city IS NULL OR temperature_c IS NULL) AS unusable_rows,
+       min(crawled) AS first_crawled_at, max(crawled) AS last_crawled_at, min(ingested_at) AS first_ingested_at,
+       (epoch_us(min(ingested_at)) - epoch_us(max(crawled))) / 1e6 AS delay_seconds
+FROM r GROUP BY source_file, source_seq"""
+
+
 def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TABLE,
                   ingested_at: datetime | None = None) -> DataFrame:
     """Bronze job: append the records of the newest numbered landing file.

@@ -2,31 +2,33 @@
 
 ``publish_training`` is the whole training job: fit a suite on a feature
 table, publish the prediction, metric, importance, full-prediction and
-forecast tables, export them with a one-row summary as CSV, record the run
-and save the winning model. The serving queries (leaderboard, timeline,
-forecast ranking, ...) read the published tables, as a dashboard does.
-
-Within one session a data folder's training run is published once and then
-reused by every query that reads its tables.
+forecast tables, export them with a one-row summary as CSV, save the winning
+model and record the run. Only the training queries train. The serving
+queries (leaderboard, timeline, forecast ranking, ...) read what the last
+run published, as a dashboard does, and train only where none has.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.ml import models as M
 from stratus.ml import prepare as P
+from stratus.ml import saved
 from stratus.ml import training as T
 from stratus.operators import serving
+from stratus.operators.pick import first_per_key
 from stratus.plans.jobs import fresh_warehouse
 from stratus.plans.layers import Layers
 from stratus.plans.sqltext import MATRIX_CTE
 from stratus.schemas import CLUSTER, TARGET
-from stratus.session import cut_lineage
+from stratus.session import cut_lineage, scratch_root
 from stratus.sources.sinks import Warehouse, export_csv
 
 PREDICTIONS = "gold_ml_predictions"
@@ -36,27 +38,27 @@ FULL_PREDICTIONS = "gold_ml_full_predictions"
 FORECAST = "gold_ml_forecast"
 SUMMARY = "ml_summary"
 RUNS = "ml_runs"
-PUBLISHED = [PREDICTIONS, METRICS, IMPORTANCE, FULL_PREDICTIONS, FORECAST]
 
 
 @dataclass
 class PublishedRun:
     warehouse: Warehouse
-    suite: str
     run_id: str
     best: str
 
-    def table(self, name: str) -> DataFrame:
-        return self.warehouse.read(name)
+
+def run_store(warehouse: Warehouse) -> Warehouse:
+    """Where the runs of every suite under one warehouse folder are recorded."""
+    return replace(warehouse, namespace="training")
 
 
 def publish_training(features: DataFrame, warehouse: Warehouse, suite: str = T.MAIN,
-                     export_dir: str | None = None, forest_trees: int = 200,
-                     boosting_rounds: int = 150) -> PublishedRun:
-    """The training job: fit, compare, publish, export, record and save.
+                     export_dir: str | None = None, sizes: T.FitSizes = T.FitSizes()) -> PublishedRun:
+    """The training job: fit, compare, publish, export, save and record.
 
     Fails when the feature table is empty or has no target, when the split
-    leaves train or test empty, or when gaps remain after filling.
+    leaves train or test empty, or when gaps remain after filling. Inputs
+    that the feature table lacks are left out.
     """
     # The feature table is read by every check, the fit and the forecast:
     # materialise it once.
@@ -65,116 +67,148 @@ def publish_training(features: DataFrame, warehouse: Warehouse, suite: str = T.M
         raise ValueError("the feature table is empty")
     if features.where(F.col(TARGET).isNotNull()).isEmpty():
         raise ValueError("no feature row has a next-day target")
-    trained = T.train_suite(features, suite, forest_trees=forest_trees, boosting_rounds=boosting_rounds)
-    names, best = trained.model_names, trained.best
-    test_preds = T.test_predictions(trained.scored, names, best)
-    imp_rows = T.importances(trained.models[best], best, trained.data.inputs, suite)
+    trained = T.train_suite(features, suite, sizes)
+    best, prep = trained.best, trained.data.preparation
+    winner = saved.SavedModel(best, trained.models[best], prep)
     spark = features.sparkSession
-    importance = T.rank_importance(spark.createDataFrame(imp_rows, "feature string, importance double"))
+    importance = spark.createDataFrame(T.importances(winner.model, best, prep.inputs, suite),
+                                       "feature string, importance double")
+    test_preds = T.test_predictions(trained.scored, trained.model_names, best)
     tables = {
         PREDICTIONS: test_preds,
         METRICS: trained.metrics,
-        IMPORTANCE: importance,
+        IMPORTANCE: T.rank_importance(importance),
         FULL_PREDICTIONS: T.full_predictions(trained.scored, best),
-        FORECAST: T.forecast(trained.data, trained.models[best], best, features),
+        FORECAST: winner.forecast(features),
+        SUMMARY: T.summary(trained, test_preds),
     }
     for name, df in tables.items():
         warehouse.replace(df, name)
-    summary = T.summary(warehouse.read(METRICS), best, trained.data, warehouse.read(PREDICTIONS))
-    warehouse.replace(summary, SUMMARY)
-    if export_dir:
-        for name in PUBLISHED + [SUMMARY]:
+        if export_dir:
             export_csv(warehouse.read(name), f"{export_dir.rstrip('/')}/{name}")
     run_id = uuid.uuid4().hex
     model_path = f"{warehouse.root.rstrip('/')}/models/{suite}/{run_id}"
-    save_model(spark, trained.models[best], model_path)
-    warehouse.append(T.run_record(trained, run_id, datetime.now(timezone.utc), model_path), RUNS)
-    return PublishedRun(warehouse, suite, run_id, best)
+    saved.save(winner, model_path)
+    run_store(warehouse).append(T.run_record(trained, run_id, datetime.now(timezone.utc), model_path), RUNS)
+    return PublishedRun(warehouse, run_id, best)
 
 
-def save_model(spark: SparkSession, model, path: str) -> None:
-    """Save a fitted model; the cluster-mean model keeps its centres and means."""
-    if isinstance(model, M.ClusterMeanModel):
-        model.kmeans.write().overwrite().save(f"{path}/kmeans")
-        rows = [(int(k), float(v)) for k, v in model.cluster_means.items()]
-        rows.append((-1, model.global_mean))
-        (spark.createDataFrame(rows, "cluster int, mean_target double")
-         .write.mode("overwrite").parquet(f"{path}/cluster_means"))
-    else:
-        model.write().overwrite().save(path)
+def newest_runs(warehouse: Warehouse) -> DataFrame:
+    """The last recorded run of each suite."""
+    return first_per_key(run_store(warehouse).read(RUNS), ["suite"], ["run_at", "run_id"], descending=True)
 
 
-_RUNS: dict[tuple, PublishedRun] = {}
+def last_model(warehouse: Warehouse, suite: str = T.MAIN) -> saved.SavedModel:
+    """The winner that a suite's last recorded run saved, read from storage alone."""
+    runs = newest_runs(warehouse).where(F.col("suite") == suite).first() if run_store(warehouse).exists(RUNS) else None
+    if runs is None:
+        raise ValueError(f"no {suite} training run was saved under {warehouse.root}")
+    return saved.load(warehouse.spark, runs["model_path"])
 
 
-def published_run(spark: SparkSession, data_dir: str, suite: str = T.MAIN) -> PublishedRun:
-    """The training run of a data folder's gold features, published once per session."""
-    key = (id(spark), data_dir, suite)
-    if key not in _RUNS:
-        layers = Layers(spark, data_dir)
-        wh = fresh_warehouse(spark)
-        _RUNS[key] = publish_training(layers.features_history, wh, suite, export_dir=f"{wh.root}/exports")
-    return _RUNS[key]
+# ---- whole jobs -------------------------------------------------------------
 
+def training_warehouse(spark: SparkSession, data_dir: str, suite: str = T.MAIN) -> Warehouse:
+    """Where this application publishes the training tables of a data folder, a namespace for each suite."""
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    return Warehouse(spark, f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{name}", suite)
 
-# ---- whole jobs -------------------------------------------------------------
 
-def train_main(spark: SparkSession, data_dir: str) -> DataFrame:
+def _train(spark: SparkSession, data_dir: str, suite: str, sizes: T.FitSizes) -> Warehouse:
+    wh = training_warehouse(spark, data_dir, suite)
+    publish_training(Layers(spark, data_dir).features_history, wh, suite, f"{wh.root}/exports/{suite}", sizes)
+    return wh
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that the last main run of a data folder published; trains only where there is none."""
+    wh = training_warehouse(spark, data_dir)
+    return (wh if wh.exists(name) else _train(spark, data_dir, T.MAIN, T.FitSizes())).read(name)
+
+
+def train_main(spark: SparkSession, data_dir: str, sizes: T.FitSizes = T.FitSizes()) -> DataFrame:
     """Main-suite training job; returns its metrics table."""
-    return published_run(spark, data_dir, T.MAIN).table(METRICS)
+    return _train(spark, data_dir, T.MAIN, sizes).read(METRICS)
 
 
-def train_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_variant(spark: SparkSession, data_dir: str, sizes: T.FitSizes = T.FitSizes()) -> DataFrame:
     """Second-suite training job; returns its metrics table."""
-    return published_run(spark, data_dir, T.VARIANT).table(METRICS)
+    return _train(spark, data_dir, T.VARIANT, sizes).read(METRICS)
+
+
+def train_partial_inputs(spark: SparkSession, data_dir: str, absent: Sequence[str] = ("avg_pressure_hpa", "avg_uv_index"),
+                         sizes: T.FitSizes = T.FitSizes()) -> DataFrame:
+    """Main-suite training on a feature table without some inputs; returns those used, with position and importance."""
+    wh = fresh_warehouse(spark)
+    run = publish_training(Layers(spark, data_dir).features_history.drop(*absent), wh, T.MAIN, f"{wh.root}/exports", sizes)
+    inputs = last_model(run.warehouse).preparation.inputs
+    position = F.array_position(F.lit(inputs), F.col("feature")).cast("int").alias("position")
+    return wh.read(IMPORTANCE).select("feature", position, "importance", "rank", "importance_pct")
 
 
 def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run records the main training job left."""
-    return published_run(spark, data_dir, T.MAIN).table(RUNS)
+    """The record of every training run over a data folder, of both suites."""
+    _published(spark, data_dir, METRICS)
+    return run_store(training_warehouse(spark, data_dir)).read(RUNS)
+
+
+def run_comparison(spark: SparkSession, data_dir: str, sizes: T.FitSizes = T.FitSizes()) -> DataFrame:
+    """The last run of each suite side by side, one row per model; a suite without a run is trained."""
+    for suite in (T.MAIN, T.VARIANT):
+        if not training_warehouse(spark, data_dir, suite).exists(METRICS):
+            _train(spark, data_dir, suite, sizes)
+    runs = T.compare_runs(newest_runs(training_warehouse(spark, data_dir)))
+    return runs.select("suite", "model", "n_features", "train_rows", "test_rows", "split_date", "n_cities",
+                       *T.METRIC_COLUMNS, "is_best")
+
+
+def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tomorrow's temperature of every city from its current features, by the model that the last main run saved."""
+    _published(spark, data_dir, METRICS)
+    return last_model(training_warehouse(spark, data_dir)).forecast(cut_lineage(Layers(spark, data_dir).features_history))
 
 
 # ---- published tables and the views over them -------------------------------
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_run(spark, data_dir).table(IMPORTANCE)
+    return _published(spark, data_dir, IMPORTANCE)
 
 
 def full_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_run(spark, data_dir).table(FULL_PREDICTIONS)
+    return _published(spark, data_dir, FULL_PREDICTIONS)
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_run(spark, data_dir).table(PREDICTIONS)
+    return _published(spark, data_dir, PREDICTIONS)
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_run(spark, data_dir).table(FORECAST)
+    return _published(spark, data_dir, FORECAST)
 
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_run(spark, data_dir).table(SUMMARY)
+    return _published(spark, data_dir, SUMMARY)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.model_leaderboard(published_run(spark, data_dir).table(METRICS))
+    return serving.model_leaderboard(_published(spark, data_dir, METRICS))
 
 
 def prediction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.prediction_timeline(published_run(spark, data_dir).table(FULL_PREDICTIONS))
+    return serving.prediction_timeline(_published(spark, data_dir, FULL_PREDICTIONS))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.top_features(published_run(spark, data_dir).table(IMPORTANCE), 15)
+    return serving.top_features(_published(spark, data_dir, IMPORTANCE), 15)
 
 
 def forecast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.forecast_ranking(published_run(spark, data_dir).table(FORECAST))
+    return serving.forecast_ranking(_published(spark, data_dir, FORECAST))
 
 
 def city_predictions(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     """One city's test predictions; by default the first city in code-point order."""
-    preds = published_run(spark, data_dir).table(PREDICTIONS)
+    preds = _published(spark, data_dir, PREDICTIONS)
     if city is None:
         city = preds.agg(F.min("city")).first()[0]
     return serving.city_predictions(preds, city)
@@ -255,24 +289,14 @@ def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.fill_table(split.where(F.col(P.SPLIT) == P.TRAIN))
 
 
-_PREPARED: dict[tuple, T.SuiteData] = {}
-
-
-def prepared(spark: SparkSession, data_dir: str, suite: str) -> T.SuiteData:
-    """Suite data over the fresh daily summaries, prepared once per session."""
-    key = (id(spark), data_dir, suite)
-    if key not in _PREPARED:
-        _PREPARED[key] = T.prepare(Layers(spark, data_dir).features_fresh, suite)
-    return _PREPARED[key]
-
-
 def cluster_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest k-means cluster of every labelled row."""
-    return prepared(spark, data_dir, T.MAIN).rows.select("city", "date", F.col(CLUSTER).cast("int"))
+    rows = T.prepare(Layers(spark, data_dir).features_fresh, T.MAIN).rows
+    return rows.select("city", "date", F.col(CLUSTER).cast("int"))
 
 
 def _fit_one(spark: SparkSession, data_dir: str, suite: str, name: str) -> DataFrame:
-    data = prepared(spark, data_dir, suite)
+    data = T.prepare(Layers(spark, data_dir).features_fresh, suite)
     model = T.fit_model(data, name)
     return M.predict(model, data.test, "prediction").select("city", "date", TARGET, "prediction")
 

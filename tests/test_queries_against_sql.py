@@ -37,6 +37,7 @@ CASES = {
     "trend_cities": (dashboard.trend_cities, dashboard.TREND_CITIES_SQL),
     "feature_table": (refine.feature_table, refine.FEATURE_TABLE_SQL),
     "condition_bands": (refine.condition_bands, refine.CONDITION_BANDS_SQL),
+    "ingest_audit": (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL),
     "training_matrix": (training.training_matrix, training.TRAINING_MATRIX_SQL),
     "encode_city": (training.encode_city, training.ENCODE_CITY_SQL),
     "main_split": (training.main_split, training.MAIN_SPLIT_SQL),

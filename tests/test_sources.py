@@ -6,6 +6,7 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from stratus.plans import ingest
@@ -140,8 +141,27 @@ def test_live_panel_uses_newest_payload_per_city(spark):
 
 def test_collected_run_lands_as_one_readable_json_array(spark):
     folder = new_run_folder(spark, "test-landing-write")
-    landed = ingest.collect_run(payload_rows(spark), places(spark), folder, 7)
-    back = landing.read_landing(landing.read_landing_folder(spark, folder)).collect()
-    assert landed == 3 and len(back) == 3
-    assert {r.file_name for r in back} == {"weather_latest7.json"}
-    assert {r.city for r in back} == {"São Paulo", "L'Ville, \"Nord\""}
+    requests = payload_rows(spark)
+    runs = requests.select("fetch_id", F.when(F.col("status") == 200, 7).otherwise(8).alias("run_id"))
+    landing.write_runs(payloads.crawl_batch(requests, places(spark)), runs, folder)
+    files = landing.read_runs(spark, folder)
+    assert {r.file_name for r in files.collect()} == {"weather_latest7.json", "weather_latest8.json"}
+    assert files.where("file_name = 'weather_latest8.json'").first().content.strip() == "[]"
+    back = landing.read_landing(files).collect()
+    assert len(back) == 3 and {r.city for r in back} == {"São Paulo", "L'Ville, \"Nord\""}
+
+
+def test_landing_fields_tell_kinds_of_values_apart(spark):
+    # Landing files made up for this test.
+    files = [("a", '[{"x": 7, "y": "7"}, {"x": 7.0, "y": null}, {"x": 1e2, "z": [1]}]'), ("b", '[{"x": 12345678901234567890}]'),
+             ("broken", '[{"x": 1}'), ("c", "[]")]
+    table = spark.createDataFrame(files, "file_name string, content string").withColumn("landed_at", F.current_timestamp())
+    got = {r.field: tuple(r)[1:9] for r in landing.landing_fields(table).collect()}
+    assert got == {"x": (2, 4, 0, 0, 2, 2, 0, 0), "y": (1, 2, 2, 1, 0, 0, 1, 0), "z": (1, 1, 3, 0, 0, 0, 0, 1)}
+
+
+def test_api_forecasts_are_checked_by_days_ahead(spark, sf001):
+    rows = ingest.api_forecast_check(spark, sf001).collect()
+    assert rows and len({r.days_ahead for r in rows}) == len(rows)
+    for r in rows:
+        assert r.forecasts > 0 and r.max_mae >= abs(r.max_bias) and r.min_mae >= abs(r.min_bias)
