@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stratus.session import cut_lineage
 
@@ -38,6 +39,13 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
 
+    def find(self, table: str, schema: StructType) -> DataFrame | None:
+        """A table of known columns, or None; unlike ``exists`` and ``read`` it opens no file and lists folders once."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException:
+            return None
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Append rows; columns new to the table widen it."""
         self._write(df, table, "append", partition_by)

@@ -102,9 +102,10 @@ def merge_silver_batch(bronze_rows: DataFrame, warehouse: Warehouse, table: str
     """
     typed = clean.typed_readings(bronze_rows)
     fresh = clean.hourly_dedup(typed)
-    if warehouse.exists(table):
+    stored = warehouse.find(table, fresh.schema)
+    if stored is not None:
         fresh = cut_lineage(fresh)
-        stored = clean.on_dates_of(warehouse.read(table), fresh)
+        stored = clean.on_dates_of(stored, fresh)
         fresh = fresh.join(stored.select(*SILVER_KEYS), on=SILVER_KEYS, how="left_anti")
     warehouse.append(fresh.select(*SILVER_COLUMNS), table, partition_by=["date"])
     return typed
@@ -135,11 +136,13 @@ def refresh_daily_batch(bronze_rows: DataFrame, warehouse: Warehouse, silver_tab
     touched = cut_lineage(typed.select("city", "date").where(F.col("date").isNotNull()).distinct())
     if touched.isEmpty():
         return
-    silver = clean.on_dates_of(warehouse.read(silver_table), touched).join(touched, on=["city", "date"], how="left_semi")
+    silver = clean.on_dates_of(warehouse.find(silver_table, typed.schema), touched).join(touched, on=["city", "date"], how="left_semi")
     recount = rollup.daily_summary(silver.select(*SILVER_COLUMNS))
-    stored = (clean.on_dates_of(warehouse.read(table), touched).select(*DAILY_COLUMNS)
-              if warehouse.exists(table) else None)
-    merged = rollup.accumulate_daily(stored, recount) if stored is not None else rollup.keep_fullest_day(recount)
+    stored = warehouse.find(table, recount.schema)
+    if stored is None:
+        merged = rollup.keep_fullest_day(recount)
+    else:
+        merged = rollup.accumulate_daily(clean.on_dates_of(stored, touched).select(*DAILY_COLUMNS), recount)
     staged = cut_lineage(merged)
     (staged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(warehouse.path(table)))
