@@ -40,7 +40,7 @@ def script(word: str) -> str:
 
 def grams(word: str) -> list[str]:
     """Pairs and triples of characters, word ends included."""
-    w = f" {word[:40]} "
+    w = f" {word} "
     return [w[k : k + 2] for k in range(len(w) - 1)] + [w[k : k + 3] for k in range(len(w) - 2)]
 
 
