@@ -2,20 +2,24 @@
 
 Tables are Parquet datasets at ``<warehouse>/<namespace>/<table>``. Appends
 may add columns; readers merge the schemas, so older rows read NULL in a
-new column. A replace first cuts the new content's lineage (a reliable
-checkpoint in the shared checkpoint folder) so a table can be rebuilt from
-its own previous content without reading files it is deleting.
+new column. A replacement is written to a folder of its own and becomes the
+table only when all of it is there, so a failure midway leaves the table as
+it was, and a table can be rebuilt from its own previous content. Folders of
+earlier content stay, for readers still at work and for going back; remove
+them by the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratus.session import cut_lineage
+VERSIONS = "version bigint, folder string"
 
 
 @dataclass(frozen=True)
@@ -26,8 +30,21 @@ class Warehouse:
     root: str
     namespace: str = "weather"
 
+    def _folder(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{self.namespace}/{name}"
+
+    def _version(self, table: str) -> tuple[int, str]:
+        """How often the table was replaced, and the name of the folder that holds it now."""
+        try:
+            rows = self.spark.read.schema(VERSIONS).parquet(self._folder(f"{table}.versions"))
+        except AnalysisException:
+            return 0, table
+        last = rows.agg(F.max(F.struct("version", "folder"))).first()[0]
+        return (last.version, last.folder) if last else (0, table)
+
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.namespace}/{table}"
+        """The folder of the table's present content."""
+        return self._folder(self._version(table)[1])
 
     def exists(self, table: str) -> bool:
         try:
@@ -40,7 +57,7 @@ class Warehouse:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
 
     def find(self, table: str, schema: StructType) -> DataFrame | None:
-        """A table of known columns, or None; unlike ``exists`` and ``read`` it opens no file and lists folders once."""
+        """A table of known columns, or None; unlike ``exists`` and ``read`` it opens no file of the table."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
@@ -48,22 +65,22 @@ class Warehouse:
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Append rows; columns new to the table widen it."""
-        self._write(df, table, "append", partition_by)
+        self._write(df, self.path(table), partition_by)
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Replace rows and schema of a table, even when ``df`` reads that table.
-
-        An existing table is rebuilt from a reliable checkpoint of ``df``, so
-        overwriting never deletes files ``df`` still has to read.
-        """
-        self._write(cut_lineage(df) if self.exists(table) else df, table, "overwrite", partition_by)
-
-    def _write(self, df: DataFrame, table: str, mode: str, partition_by: list[str] | None) -> None:
+        """Replace rows and schema of a table, even when ``df`` reads that table."""
+        version = self._version(table)[0] + 1
+        folder = f"{table}.{version}-{uuid.uuid4().hex[:12]}"
+        self._write(df, self._folder(folder), partition_by)
+        switch = self.spark.createDataFrame([(version, folder)], VERSIONS)
+        switch.coalesce(1).write.mode("append").parquet(self._folder(f"{table}.versions"))
+
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None) -> None:
         """Rows of a partition are gathered first, so it gets few files; large ones are split again."""
         if partition_by:
-            df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(self.path(table))
+            df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
         else:
-            df.write.mode(mode).parquet(self.path(table))
+            df.write.mode("append").parquet(path)
 
     def count(self, table: str) -> int:
         return self.read(table).count()

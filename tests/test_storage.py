@@ -79,6 +79,20 @@ def test_silver_has_few_files_per_date_and_merges_read_only_touched_dates(spark,
     assert jobs.silver_transform(spark, sf0001, warehouse).count() == before
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, warehouse):
+    numbers = lambda: sorted(r.id for r in warehouse.read("numbers").collect())
+    warehouse.append(spark.range(3), "numbers")
+    warehouse.replace(spark.range(4), "numbers")
+    failure = F.raise_error(F.lit("made up for this test")).cast("long")
+    with pytest.raises(Exception, match="made up for this test"):
+        warehouse.replace(spark.range(4).select(F.when(F.col("id") == 3, failure).otherwise(F.col("id")).alias("id")), "numbers")
+    assert numbers() == [0, 1, 2, 3]
+    before = warehouse.read("numbers")
+    warehouse.replace(before.where("id > 1"), "numbers")
+    warehouse.append(spark.range(9, 10), "numbers")
+    assert numbers() == [2, 3, 9] and before.count() == 4
+
+
 def test_snapshots_are_kept_once_per_refresh(spark, sf0001, warehouse):
     panel = ingest.live_weather_panel(spark, sf0001, warehouse).collect()
     assert sorted(map(str, ingest.live_weather_panel(spark, sf0001, warehouse).collect())) == sorted(map(str, panel))
