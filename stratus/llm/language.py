@@ -121,15 +121,17 @@ class LanguageModel:
         return out
 
 
-def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000, groups: int = 50) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``.
 
     Counts n-grams in at most ``sample`` documents of each language, chosen
-    by a hash of ``doc_id``, and keeps the ``max_grams`` most frequent.
+    by a hash of ``doc_id`` (the same number from each of ``groups``), and keeps the ``max_grams`` most frequent.
     Without any labelled text the model knows no language.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample)
+    # A language may hold most of the documents, so its share is drawn in several groups.
+    by_group = Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    chosen = known.withColumn("rank", F.row_number().over(by_group)).where(F.col("rank") <= sample // groups)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
