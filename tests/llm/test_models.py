@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -80,15 +80,58 @@ def test_base_scores_and_counts_equal_a_count_by_hand(spark, texts, nothing):
     assert ppm.score_texts(nothing, training).count() == 0
 
 
-def test_trie_gives_every_byte_a_share(spark):
-    docs = spark.createDataFrame([("abracadabra",), ("abrakadabra abra",), (None,)], "text string")
-    trie = ppm.fit_trie(docs, order=3, least_share=0)
-    known = np.count_nonzero(trie.symbol < trie.symbol.max())
-    chance = 10.0 ** trie.log10
-    total = chance[:, :-1].sum(1) + chance[:, -1] * (256 - known)
-    assert total == pytest.approx(np.ones(len(total)), abs=1e-4)
-    familiar, strange = trie.score([b"abra", b"xyzq"])
-    assert familiar > strange
+def test_every_context_gives_every_byte_a_share():
+    texts = [b"abracadabra", b"abrakadabra abra", b""]
+    (run, starts), = ppm.padded_runs(texts, 3)
+    paths, inside = ppm.paths_of(run, starts, 3)
+    model = ppm.ByteModel(3).learn(*np.unique(paths[inside], return_counts=True), 3)
+    contexts = np.append(np.unique(paths & np.uint64(0xFFFFFF)), np.frombuffer(b"xyz\0\0\0\0\0zab\0\0\0\0\0", "<u8"))
+    every = contexts[:, None] | np.arange(256, dtype=np.uint64) << np.uint64(24)
+    chance = model.chance(every.ravel()).reshape(-1, 256)
+    assert (chance > 0).all() and chance.sum(1) == pytest.approx(np.ones(len(contexts)))
+
+
+def code_length(text: bytes, training: list[bytes], order: int) -> float:
+    """log10 probability of a text and its end, straight from the definition."""
+    follows = defaultdict(Counter)
+    padded = [b"\n" * order + t + b"\n" for t in training]
+    for t in padded:
+        for at in range(order, len(t)):
+            for k in range(order + 1):
+                follows[t[at - k : at]][t[at]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        seen = follows.get(context)
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 256)
+        if not seen:
+            return shorter(byte)
+        if byte in seen:
+            return seen[byte] / (seen.total() + len(seen))
+        return len(seen) / (seen.total() + len(seen)) * shorter(byte) / (1 - sum(map(shorter, seen)))
+
+    whole = b"\n" * order + text + b"\n"
+    return sum(math.log10(chance(whole[at - order : at], whole[at])) for at in range(order, len(whole)))
+
+
+@pytest.mark.parametrize("order", [3, 5])
+def test_scores_follow_the_definition(spark, texts, order):
+    docs = texts.where("doc_id <> 8")
+    training = F.col("doc_id") % 3 != 0
+    rows = [(r.doc_id, b" ".join((r.text or "").encode().lower().split())) for r in docs.collect()]
+    known = [t for k, t in rows if k % 3]
+    expected = sorted((k, code_length(t, known, order)) for k, t in rows)
+    for share in (0.0, 0.01, 1.0):  # with all paths at hand, with some, and with all looked up
+        got = sorted((r.doc_id, r.score) for r in ppm.score_texts(docs, training, order, frequent_paths=share).collect())
+        assert [r[0] for r in got] == [r[0] for r in expected]
+        assert [r[1] for r in got] == pytest.approx([r[1] for r in expected], rel=1e-5)
+
+
+def test_rare_passages_are_learned_in_a_large_corpus(spark, nothing):
+    # Texts made up for this test: a passage that makes up a millionth of the training text.
+    passage = "quick foxes jump"
+    rows = [(k, "0123456789 " * 50_000) for k in range(20)] + [(k, passage) for k in range(20, 30)] + [(30, passage)]
+    scored = ppm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 30)
+    assert scored.where("doc_id = 30").first().score > -0.1 * len(passage) - 7
 
 
 def test_neighbours_equal_brute_force(spark, sf001, nothing):
