@@ -82,13 +82,15 @@ def _cache(path: str) -> WordCache:
         return [t.id for t in model.tokenize(letters.lower().encode().decode("latin-1").translate(written))]
 
     marks = {mark: merged(mark) for mark in ".,"}
+    # Lower-cased, a letter can become one with a separate accent, where the tokenizer splits the word.
+    plain = lambda letters: letters.isalpha() and letters.lower().isalpha()
 
     def encode(word: bytes) -> bytes:
         """Words of Latin letters, with a full stop or comma at most, go straight to the merge table."""
         text = word.decode()
-        if text.isalpha() and max(text) < "\u0250":
+        if plain(text) and max(text) < "\u0250":
             ids = merged(text)
-        elif text[-1] in marks and text[:-1].isalpha() and max(text) < "\u0250":
+        elif text[-1] in marks and plain(text[:-1]) and max(text) < "\u0250":
             ids = merged(text[:-1]) + marks[text[-1]]
         else:
             ids = tokenizer.encode(text, add_special_tokens=False).ids

@@ -48,6 +48,16 @@ def test_pieces_hold_the_library_ids_and_sequences_have_no_gaps(spark, texts, sf
     assert len(bins) <= 1.02 * sum(r.length for r in packed) / 4096 + 8
 
 
+def test_words_of_every_latin_letter_get_the_library_ids():
+    from tokenizers import Tokenizer
+
+    library, cache = Tokenizer.from_file(tokenizer(WORDS)), packing._cache(tokenizer(WORDS))
+    for letter in filter(str.isalpha, map(chr, range(0x250))):
+        for word in (letter + "stanbul", letter + "stanbul.", "a" + letter):
+            ids = np.frombuffer(cache.encode(word.encode()), "<u4").tolist()
+            assert ids == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_best_fit_takes_the_fullest_bin_that_fits_and_closes_the_fullest():
     packer = packing.BestFit(10, 2)
     assert [packer.place(n) for n in (6, 7, 3, 4, 9, 2)] == [(0, 0), (1, 0), (1, 7), (0, 6), (2, 0), (3, 0)]
