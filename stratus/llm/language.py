@@ -125,7 +125,7 @@ def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000,
     """Learn from ``text`` and non-null ``lang``.
 
     Counts n-grams in at most ``sample`` documents of each language, chosen
-    by a hash of ``doc_id`` (the same number from each of ``groups``), and keeps the ``max_grams`` most frequent.
+    by a hash of ``doc_id`` (the same number from each of ``groups``), and keeps the ``max_grams`` most frequent of each language.
     Without any labelled text the model knows no language.
     """
     # A language may hold most of the documents, so its share is drawn in several groups.
@@ -150,7 +150,8 @@ def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000,
         .select("lang", "text")
         .mapInArrow(count, "lang string, gram string, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "gram").limit(max_grams).collect()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))).where(F.col("rank") <= max_grams)
+        .select("lang", "gram", "n").collect()
     )
     languages = sorted({r.lang for r in counts})
     at = {lang: k for k, lang in enumerate(languages)}

@@ -36,6 +36,13 @@ def test_spans_of_mixed_text_and_scripts(spark):
     assert [x.language for x in spans[0].s] == ["en", "de", "ru"] and spans[1].s is None
 
 
+def test_languages_with_few_documents_stay_in_the_model(spark):
+    # Sentences made up for this test.
+    rows = [(k, "en", "the house of the king was with the people and that is what they say") for k in range(40)] + [(40, "ru", "дом стоит на горе")]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"), max_grams=30)
+    assert model.identify("дом на горе")[0] == "ru" and model.identify("the people")[0] == "en"
+
+
 def test_viterbi_equals_all_paths():
     from itertools import product
 
