@@ -151,6 +151,20 @@ def test_collected_run_lands_as_one_readable_json_array(spark):
     assert len(back) == 3 and {r.city for r in back} == {"São Paulo", "L'Ville, \"Nord\""}
 
 
+def test_runs_are_written_line_by_line(spark):
+    folder = new_run_folder(spark, "test-landing-lines")
+    requests = payload_rows(spark)
+    runs = requests.select("fetch_id", F.lit(7).alias("run_id"))
+    records = payloads.crawl_batch(requests, places(spark))
+    many = records.select("*", F.explode(F.sequence(F.lit(1), F.lit(500))).alias("copy")).drop("copy")
+    lines = landing.run_lines(many, runs).orderBy("line").collect()
+    assert len(lines) == 1500 and all(json.loads(r.value.strip("[],")) for r in lines)
+    landing.write_runs(many, runs, folder)
+    content = landing.read_runs(spark, folder).collect()
+    assert [r.content.strip() for r in content] == ["\n".join(r.value for r in lines)]
+    assert len(json.loads(content[0].content)) == 1500
+
+
 def test_landing_fields_tell_kinds_of_values_apart(spark):
     # Landing files made up for this test.
     files = [("a", '[{"x": 7, "y": "7"}, {"x": 7.0, "y": null}, {"x": 1e2, "z": [1]}]'), ("b", '[{"x": 12345678901234567890}]'),
