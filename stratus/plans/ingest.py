@@ -179,7 +179,7 @@ def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TA
     if parsed.where(~F.col("ok")).limit(1).count() > 0:
         raise ValueError(f"landing file {name} is not a JSON array of records")
     records = landing.explode_records(parsed)
-    extras = landing.extra_fields(records, landing.stored_schema(warehouse, table))
+    extras = landing.extra_fields(records, warehouse.schema(table))
     out = landing.bronze_records(records, extras, ingested_at, name, seq)
     landing.append_bronze(out, warehouse, table)
     return out.select(*BRONZE_SCHEMA.fieldNames())

@@ -1,25 +1,43 @@
 """Writing tables and exports under a warehouse folder.
 
-Tables are Parquet datasets at ``<warehouse>/<namespace>/<table>``. Appends
-may add columns; readers merge the schemas, so older rows read NULL in a
-new column. A replacement is written to a folder of its own and becomes the
-table only when all of it is there, so a failure midway leaves the table as
-it was, and a table can be rebuilt from its own previous content. Folders of
-earlier content stay, for readers still at work and for going back; remove
-them by the storage's own retention rules.
+Tables are Parquet datasets at ``<warehouse>/<namespace>/<table>``. Each has
+a journal beside it that names its present folder and its columns, so using
+a table opens none of its files for their schema. Appends may add columns;
+older rows read NULL there. A replacement is written to a folder of its own
+and becomes the table when all of it is there: a failure midway leaves the
+table as it was, and a table can be rebuilt from its own previous content.
+It becomes the next version only if no other writer stored one in the
+meantime. Folders of earlier versions stay for readers still at work and for
+going back; ``remove_outdated`` removes those of this run, the storage's
+retention rules the rest.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSIONS = "version bigint, folder string"
+from stratus.sources.journal import Journal
+
+
+class OutdatedVersion(RuntimeError):
+    """Another writer stored a version of the table first."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its number, the folder of its rows and their columns."""
+
+    number: int
+    folder: str
+    schema: StructType | None
+    entry: int = 0
 
 
 @dataclass(frozen=True)
@@ -29,35 +47,49 @@ class Warehouse:
     spark: SparkSession
     root: str
     namespace: str = "weather"
+    #: Folders that replacements of this run wrote.
+    _written: set[str] = field(default_factory=set, compare=False, repr=False)
 
-    def _folder(self, name: str) -> str:
+    def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.namespace}/{name}"
 
-    def _version(self, table: str) -> tuple[int, str]:
-        """How often the table was replaced, and the name of the folder that holds it now."""
-        try:
-            rows = self.spark.read.schema(VERSIONS).parquet(self._folder(f"{table}.versions"))
-        except AnalysisException:
-            return 0, table
-        last = rows.agg(F.max(F.struct("version", "folder"))).first()[0]
-        return (last.version, last.folder) if last else (0, table)
+    def journal(self, table: str) -> Journal:
+        return Journal(self.spark, self.folder(f"{table}.journal"))
+
+    @staticmethod
+    def _as_version(table: str, number: int, entry: dict) -> Version:
+        schema = StructType.fromJson(entry["schema"]) if entry else None
+        return Version(entry.get("version", 0), entry.get("folder", table), schema, number)
+
+    def version(self, table: str) -> Version:
+        """The table's present version. A table that was never replaced has version 0."""
+        return self._as_version(table, *self.journal(table).last())
+
+    def versions(self, table: str) -> list[Version]:
+        """Every version, oldest first, each with the columns it has by now."""
+        found = (self._as_version(table, n, e) for n, e in enumerate(self.journal(table).entries(), 1))
+        return list({v.number: v for v in found}.values())
 
     def path(self, table: str) -> str:
         """The folder of the table's present content."""
-        return self._folder(self._version(table)[1])
+        return self.folder(self.version(table).folder)
+
+    def schema(self, table: str) -> StructType | None:
+        """The table's columns, or None if there is no such table."""
+        return self.version(table).schema
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.schema(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+    def read(self, table: str, version: Version | None = None) -> DataFrame:
+        """The table's present content, or that of an earlier ``version``."""
+        chosen = version or self.version(table)
+        if chosen.schema is None:
+            raise ValueError(f"there is no table {table} in {self.folder('')}")
+        return self.spark.read.schema(chosen.schema).parquet(self.folder(chosen.folder))
 
     def find(self, table: str, schema: StructType) -> DataFrame | None:
-        """A table of known columns, or None; unlike ``exists`` and ``read`` it opens no file of the table."""
+        """A table of known columns, or None."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
@@ -66,14 +98,63 @@ class Warehouse:
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Append rows; columns new to the table widen it."""
         self._write(df, self.path(table), partition_by)
-
-    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Replace rows and schema of a table, even when ``df`` reads that table."""
-        version = self._version(table)[0] + 1
-        folder = f"{table}.{version}-{uuid.uuid4().hex[:12]}"
-        self._write(df, self._folder(folder), partition_by)
-        switch = self.spark.createDataFrame([(version, folder)], VERSIONS)
-        switch.coalesce(1).write.mode("append").parquet(self._folder(f"{table}.versions"))
+        self.widen(table, df.schema)
+
+    def widen(self, table: str, schema: StructType) -> None:
+        """Note the columns of rows just written to the table's folder."""
+        while True:
+            now = self.version(table)
+            known = now.schema.fieldNames() if now.schema else []
+            new = [f for f in schema if f.name not in known]
+            if now.schema is not None and not new:
+                return
+            entry = {"version": now.number, "folder": now.folder, "schema": StructType([*(now.schema or []), *new]).jsonValue()}
+            if self.journal(table).write(now.entry + 1, entry):
+                return
+
+    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
+                based_on: Version | None = None) -> Version:
+        """Replace rows and schema of a table, even when ``df`` reads that table.
+
+        ``based_on`` is the version that ``df`` was made from, by default the
+        present one. Fails with ``OutdatedVersion`` when another writer
+        stored one since, and leaves that one in place.
+        """
+        base = based_on or self.version(table)
+        folder = f"{table}.{base.number + 1}-{uuid.uuid4().hex[:12]}"
+        self._written.add(self.folder(folder))
+        self._write(df, self.folder(folder), partition_by)
+        entry = {"version": base.number + 1, "folder": folder, "schema": df.schema.jsonValue()}
+        if not self.journal(table).write(base.entry + 1, entry):
+            raise OutdatedVersion(f"{table}: another writer stored a version after {base.number}")
+        return self._as_version(table, base.entry + 1, entry)
+
+    def update(self, table: str, change: Callable[[DataFrame | None], DataFrame],
+               partition_by: list[str] | None = None) -> Version:
+        """Replace a table by ``change`` of its content (None if there is none).
+
+        When another writer stores a version first, the change is applied
+        again to that one, so neither is lost.
+        """
+        while True:
+            base = self.version(table)
+            try:
+                return self.replace(change(self.read(table, base) if base.schema is not None else None), table, partition_by, base)
+            except OutdatedVersion:
+                continue
+
+    def remove_outdated(self, table: str) -> list[int]:
+        """Remove the replaced versions that this run wrote, never the present one; returns their numbers.
+
+        Readers still at work on one of them fail, so remove them when none are left.
+        """
+        *old, _ = self.versions(table) or [None]
+        gone = [v for v in old if self.folder(v.folder) in self._written]
+        for version in gone:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder(version.folder))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(self.folder(version.folder))
+        return [v.number for v in gone]
 
     def _write(self, df: DataFrame, path: str, partition_by: list[str] | None) -> None:
         """Rows of a partition are gathered first, so it gets few files; large ones are split again."""
@@ -86,23 +167,28 @@ class Warehouse:
         return self.read(table).count()
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation whose ``rows`` tells, once it was written, how many rows went by."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def export_csv(df: DataFrame | None, path: str) -> tuple[bool, int]:
     """Write ``df`` as UTF-8 CSV with a header, overwriting; skip missing or empty.
 
-    Returns ``(exported, rows)``. Commas, double quotes and non-ASCII text
-    are quoted so a standard CSV reader gets the values back; NULL is an
-    empty field and dates are written as YYYY-MM-DD. Output is a folder of
-    part files, one per partition, so the export itself runs in parallel.
+    Returns ``(exported, rows)``; rows are counted while they are written.
+    Commas, double quotes and non-ASCII text are quoted so a standard CSV
+    reader gets the values back; NULL is an empty field and dates are written
+    as YYYY-MM-DD. Output is a folder of part files, one per partition, so
+    the export itself runs in parallel.
     """
-    if df is None:
-        return False, 0
-    rows = df.count()
-    if rows == 0:
+    if df is None or df.isEmpty():
         return False, 0
-    (df.write.mode("overwrite")
+    rows, seen = counted(df)
+    (rows.write.mode("overwrite")
        .option("header", True).option("encoding", "UTF-8")
        .option("quote", '"').option("escape", '"').option("quoteAll", False)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
        .csv(path))
-    return True, rows
+    return True, seen.get["rows"]

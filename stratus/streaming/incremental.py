@@ -74,10 +74,12 @@ def load_landing_batch(files: DataFrame, warehouse: Warehouse, batch_id: int,
         bad = parsed.where(~F.col("ok")).select("file_name", "source_seq", F.lit(batch_id).alias("batch_id"))
         if not bad.isEmpty():
             bad.write.mode("overwrite").parquet(f"{warehouse.path(quarantine)}/batch_id={batch_id}")
+            warehouse.widen(quarantine, bad.schema)
         records = landing.explode_records(parsed, keep=["file_name", "source_seq"])
-        extras = landing.extra_fields(records, landing.stored_schema(warehouse, table))
+        extras = landing.extra_fields(records, warehouse.schema(table))
         out = landing.bronze_records(records, extras, datetime.now(timezone.utc))
         out.write.mode("overwrite").parquet(f"{warehouse.path(table)}/batch_id={batch_id}")
+        warehouse.widen(table, out.withColumn("batch_id", F.lit(batch_id)).schema)
     finally:
         parsed.unpersist()
 

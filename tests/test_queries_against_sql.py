@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_frame
+from comparing import assert_same_rows, duck_frame
 from stratus.plans import dashboard, ingest, refine, training
 
 CASES = {
