@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import exact_dedup, language, line_dedup, neighbours, packing, pieces, ppm, simhash, token_counts, toxicity
+from stratus.llm import exact_dedup, language, line_dedup, negatives, neighbours, packing, periodic, pieces, ppm, sharding, simhash, token_counts, toxicity
 from stratus.llm.words import fold
-from stratus.session import share_package
+from stratus.session import new_run_folder, share_package
+from stratus.sources.sinks import Warehouse
 
 TOXIC_FROM = 0.3
 
@@ -88,3 +89,27 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best matches of every hundredth vector."""
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, with their places there."""
+    maps = Warehouse(spark, new_run_folder(spark, "shards"))
+    dealt = sharding.shard_documents(read(spark, data_dir, "documents"), maps)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document's words: their number, the most regular one, and digests of all and of what stays."""
+    found = docs.select("doc_id", periodic.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    ordered = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", F.array_min(ordered)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
