@@ -22,6 +22,7 @@ from stratus.ml import models as M
 from stratus.ml import prepare as P
 from stratus.ml import saved
 from stratus.ml import training as T
+from stratus.ml.backtest import walk_forward
 from stratus.operators import serving
 from stratus.operators.pick import first_per_key
 from stratus.plans.jobs import fresh_warehouse
@@ -356,3 +357,7 @@ def stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.append(("imputed_nulls", n_gaps, n_gaps == 0))
     return spark.createDataFrame(rows, "stage string, rows bigint, ok boolean")
 
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the next-day forecast in every month, by a model that knew only what came before it."""
+    return walk_forward(Layers(spark, data_dir).features_history)

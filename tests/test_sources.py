@@ -13,6 +13,7 @@ from stratus.plans import ingest
 from stratus.session import new_run_folder
 from stratus.sources import landing, payloads
 from stratus.sources.sinks import Warehouse
+from stratus.streaming import incremental as inc
 
 PLACES = [(1, "São Paulo", "BR", -23.5, -46.6, "Etc/GMT+3"), (2, "L'Ville, \"Nord\"", "FR", 48.0, 2.0, "Etc/GMT")]
 
@@ -60,6 +61,34 @@ def test_read_landing_keeps_text_and_rejects_broken_files(spark):
     assert rejects == {"weather_latest3.json", "weather_latest4.json"}
 
 
+@pytest.mark.parametrize(("content", "reason"), [
+    ("[]", None), ("[{}]", None), (' [{"a": "]"}] \n', None), ("", "not_json"), ("  ", "not_json"), ('[{"a": 1}', "not_json"),
+    ("[{'a': 1}]", "not_json"), ('[{"a": NaN}]', "not_json"), ('[{"a": 1}] [{"b": 1}]', "not_json"), ('{"a": 1}\n{"b": 2}', "not_json"),
+    ("[{}],[{}]", "not_json"), ('{"a": 1}', "not_array_of_objects"), ("null", "not_array_of_objects"), ("[{}, null]", "not_array_of_objects"),
+    ("[[{}]]", "not_array_of_objects"), ("7", "not_array_of_objects")])
+def test_only_arrays_of_objects_are_loaded(spark, content, reason):
+    found = landing.landing_rejects(files(spark, [("weather_latest1.json", content)])).collect()
+    assert [r.reason for r in found] == ([reason] if reason else [])
+
+
+def test_files_of_any_size_load_in_batch_and_stream(spark):
+    run = new_run_folder(spark, "test-large")
+    # A landing file of 200 MB with records made up for this test.
+    record = F.concat(F.lit('{"city": "Largeville", "temperature_c": 1.5, "country": "'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    row = spark.range(1950, 1951).select(record.alias("record"), (F.col("id") + 98_049).cast("int").alias("n"))
+    row.select(F.concat(F.lit("["), F.repeat(F.concat("record", F.lit(",")), F.col("n")), "record", F.lit("]"))).coalesce(1).write.text(f"{run}/landing")
+    named = F.lit("weather_latest1.json")
+    batch, stream = Warehouse(spark, f"{run}/batch"), Warehouse(spark, f"{run}/stream")
+    landed = landing.read_landing_folder(spark, f"{run}/landing").withColumn("file_name", named)
+    assert landed.select(F.length("content")).first()[0] > 200_000_000
+    ingest.ingest_latest(landed, batch)
+    inc.start_bronze_ingest(inc.landing_stream(spark, f"{run}/landing").withColumn("file_name", named), stream, f"{run}/checkpoint").awaitTermination()
+    for wh in (batch, stream):
+        table = wh.read(ingest.BRONZE_TABLE)
+        assert table.count() == 100_000 and table.select("city").distinct().count() == 1
+    assert not stream.exists(inc.QUARANTINE_TABLE)
+
+
 def test_bronze_ingest_appends_newest_file_and_widens(spark):
     wh = Warehouse(spark, new_run_folder(spark, "test-bronze"))
     first = json.dumps([record()])
