@@ -164,12 +164,13 @@ FROM r GROUP BY source_file, source_seq"""
 
 
 def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TABLE,
-                  ingested_at: datetime | None = None) -> DataFrame:
+                  ingested_at: datetime | None = None, load: int | None = None) -> DataFrame:
     """Bronze job: append the records of the newest numbered landing file.
 
     Fails when no file name follows the numbering or the chosen file does
     not parse. Appends without dedup, so a rerun on an unchanged folder
-    appends the same records again. Fields beyond the 27 widen the table.
+    appends the same records again, unless both name the same ``load``
+    number. Fields beyond the 27 widen the table.
     Returns the appended rows with the 27 fields and the lineage columns.
     """
     ingested_at = ingested_at or datetime.now(timezone.utc)
@@ -181,7 +182,10 @@ def ingest_latest(files: DataFrame, warehouse: Warehouse, table: str = BRONZE_TA
     records = landing.explode_records(parsed)
     extras = landing.extra_fields(records, warehouse.schema(table))
     out = landing.bronze_records(records, extras, ingested_at, name, seq)
-    landing.append_bronze(out, warehouse, table)
+    if load is None:
+        landing.append_bronze(out, warehouse, table)
+    else:
+        landing.load_bronze_once(out, warehouse, table, load)
     return out.select(*BRONZE_SCHEMA.fieldNames())
 
 

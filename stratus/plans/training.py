@@ -54,9 +54,13 @@ def run_store(warehouse: Warehouse) -> Warehouse:
 
 
 def publish_training(features: DataFrame, warehouse: Warehouse, suite: str = T.MAIN,
-                     export_dir: str | None = None, sizes: T.FitSizes = T.FitSizes()) -> PublishedRun:
+                     export_dir: str | None = None, sizes: T.FitSizes = T.FitSizes(),
+                     registry: Warehouse | None = None) -> PublishedRun:
     """The training job: fit, compare, publish, export, save and record.
 
+    The run's record and its winner go to ``registry``, by default beside the
+    tables. Any later application that names the same place finds them.
+
     Fails when the feature table is empty or has no target, when the split
     leaves train or test empty, or when gaps remain after filling. Inputs
     that the feature table lacks are left out.
@@ -88,36 +92,46 @@ def publish_training(features: DataFrame, warehouse: Warehouse, suite: str = T.M
         if export_dir:
             export_csv(warehouse.read(name), f"{export_dir.rstrip('/')}/{name}")
     run_id = uuid.uuid4().hex
-    model_path = f"{warehouse.root.rstrip('/')}/models/{suite}/{run_id}"
+    registry = registry or run_store(warehouse)
+    model_path = registry.folder(f"models/{suite}/{run_id}")
     saved.save(winner, model_path)
-    run_store(warehouse).append(T.run_record(trained, run_id, datetime.now(timezone.utc), model_path), RUNS)
+    registry.append(T.run_record(trained, run_id, datetime.now(timezone.utc), model_path), RUNS)
     return PublishedRun(warehouse, run_id, best)
 
 
-def newest_runs(warehouse: Warehouse) -> DataFrame:
+def newest_runs(registry: Warehouse) -> DataFrame:
     """The last recorded run of each suite."""
-    return first_per_key(run_store(warehouse).read(RUNS), ["suite"], ["run_at", "run_id"], descending=True)
+    return first_per_key(registry.read(RUNS), ["suite"], ["run_at", "run_id"], descending=True)
 
 
-def last_model(warehouse: Warehouse, suite: str = T.MAIN) -> saved.SavedModel:
+def last_model(registry: Warehouse, suite: str = T.MAIN) -> saved.SavedModel:
     """The winner that a suite's last recorded run saved, read from storage alone."""
-    runs = newest_runs(warehouse).where(F.col("suite") == suite).first() if run_store(warehouse).exists(RUNS) else None
+    runs = newest_runs(registry).where(F.col("suite") == suite).first() if registry.exists(RUNS) else None
     if runs is None:
-        raise ValueError(f"no {suite} training run was saved under {warehouse.root}")
-    return saved.load(warehouse.spark, runs["model_path"])
+        raise ValueError(f"no {suite} training run was saved in {registry.folder('')}")
+    return saved.load(registry.spark, runs["model_path"])
 
 
 # ---- whole jobs -------------------------------------------------------------
 
+def _data_name(data_dir: str) -> str:
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def training_warehouse(spark: SparkSession, data_dir: str, suite: str = T.MAIN) -> Warehouse:
     """Where this application publishes the training tables of a data folder, a namespace for each suite."""
-    name = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
-    return Warehouse(spark, f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{name}", suite)
+    return Warehouse(spark, f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{_data_name(data_dir)}", suite)
+
+
+def run_registry(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Where every application records its runs over a data folder and saves their winners."""
+    return Warehouse(spark, f"{scratch_root(spark)}/training-runs", _data_name(data_dir))
 
 
 def _train(spark: SparkSession, data_dir: str, suite: str, sizes: T.FitSizes) -> Warehouse:
     wh = training_warehouse(spark, data_dir, suite)
-    publish_training(Layers(spark, data_dir).features_history, wh, suite, f"{wh.root}/exports/{suite}", sizes)
+    publish_training(Layers(spark, data_dir).features_history, wh, suite, f"{wh.root}/exports/{suite}", sizes,
+                     run_registry(spark, data_dir))
     return wh
 
 
@@ -142,7 +156,7 @@ def train_partial_inputs(spark: SparkSession, data_dir: str, absent: Sequence[st
     """Main-suite training on a feature table without some inputs; returns those used, with position and importance."""
     wh = fresh_warehouse(spark)
     run = publish_training(Layers(spark, data_dir).features_history.drop(*absent), wh, T.MAIN, f"{wh.root}/exports", sizes)
-    inputs = last_model(run.warehouse).preparation.inputs
+    inputs = last_model(run_store(run.warehouse)).preparation.inputs
     position = F.array_position(F.lit(inputs), F.col("feature")).cast("int").alias("position")
     return wh.read(IMPORTANCE).select("feature", position, "importance", "rank", "importance_pct")
 
@@ -150,7 +164,7 @@ def train_partial_inputs(spark: SparkSession, data_dir: str, absent: Sequence[st
 def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every training run over a data folder, of both suites."""
     _published(spark, data_dir, METRICS)
-    return run_store(training_warehouse(spark, data_dir)).read(RUNS)
+    return run_registry(spark, data_dir).read(RUNS)
 
 
 def run_comparison(spark: SparkSession, data_dir: str, sizes: T.FitSizes = T.FitSizes()) -> DataFrame:
@@ -158,15 +172,18 @@ def run_comparison(spark: SparkSession, data_dir: str, sizes: T.FitSizes = T.Fit
     for suite in (T.MAIN, T.VARIANT):
         if not training_warehouse(spark, data_dir, suite).exists(METRICS):
             _train(spark, data_dir, suite, sizes)
-    runs = T.compare_runs(newest_runs(training_warehouse(spark, data_dir)))
+    runs = T.compare_runs(newest_runs(run_registry(spark, data_dir)))
     return runs.select("suite", "model", "n_features", "train_rows", "test_rows", "split_date", "n_cities",
                        *T.METRIC_COLUMNS, "is_best")
 
 
 def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tomorrow's temperature of every city from its current features, by the model that the last main run saved."""
-    _published(spark, data_dir, METRICS)
-    return last_model(training_warehouse(spark, data_dir)).forecast(cut_lineage(Layers(spark, data_dir).features_history))
+    """Tomorrow's temperature of every city from its current features, by the model that the last main run saved.
+
+    That run may be another application's. Fails if there was none.
+    """
+    model = last_model(run_registry(spark, data_dir))
+    return model.forecast(cut_lineage(Layers(spark, data_dir).features_history))
 
 
 # ---- published tables and the views over them -------------------------------

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -100,12 +103,30 @@ def test_views_over_the_published_tables(store):
 @pytest.mark.parametrize("suite", list(MODELS))
 def test_a_saved_model_forecasts_as_the_run_that_saved_it(store, feature_table, suite):
     published = {r.city: r for r in store[suite].read(training.FORECAST).collect()}
-    model = training.last_model(store[suite], suite)
+    model = training.last_model(training.run_store(store[suite]), suite)
     assert {r.city: r for r in model.forecast(feature_table).collect()} == published
     alone = model.forecast(feature_table.where("city = 'Bb'")).collect()
     assert alone == [published["Bb"]]
 
 
+def test_another_application_forecasts_without_training(store, feature_table, tmp_path):
+    root = store[T.MAIN].root
+    feature_table.write.parquet(f"{root}/features")
+    code = f"""
+from pyspark.sql import SparkSession
+from stratus.plans import training
+from stratus.sources.sinks import Warehouse
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").getOrCreate()
+registry = training.run_store(Warehouse(spark, {root!r}))
+forecast = training.last_model(registry).forecast(spark.read.parquet({root!r} + "/features"))
+forecast.write.parquet({root!r} + "/forecast")
+"""
+    env = os.environ | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p) + os.pathsep + os.getcwd()}
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=300)
+    found = feature_table.sparkSession.read.parquet(f"{root}/forecast")
+    assert sorted(found.collect()) == sorted(store[T.MAIN].read(training.FORECAST).collect())
+
+
 def test_every_kind_of_model_survives_saving(spark, feature_table):
     data = T.prepare(feature_table, T.MAIN, cluster_starts=2)
     for name in T.MAIN_MODELS + ["GradientBoosting", "Ridge"]:
@@ -118,7 +139,7 @@ def test_every_kind_of_model_survives_saving(spark, feature_table):
 
 def test_runs_are_kept_and_compared(store, feature_table):
     before = training.run_store(store[T.MAIN]).read(training.RUNS).collect()
-    rows = T.compare_runs(training.newest_runs(store[T.MAIN])).collect()
+    rows = T.compare_runs(training.newest_runs(training.run_store(store[T.MAIN]))).collect()
     assert {(r.suite, r.model) for r in rows} == {(s, m) for s, names in MODELS.items() for m in names}
     assert {r.train_rows + r.test_rows for r in rows} == {117}
     assert all(r.split_date is not None and r.rmse_test is not None for r in rows)
