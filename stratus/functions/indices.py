@@ -63,12 +63,13 @@ def heat_index(t: Column, r: Column) -> Column:
     """Heat index (deg C) from the nine-term polynomial, 1 place, half to even.
 
     The polynomial is applied at every temperature, with no validity range:
-    7.1 deg C at 73% gives 44.1. NULL when T or R is NULL.
+    7.1 deg C at 73% gives 44.1. NULL when T or R is NULL, or so far off that
+    the value has over 18 digits.
     """
     c = HEAT_INDEX_COEFFICIENTS
     value = (F.lit(c[0]) + c[1] * t + c[2] * r + c[3] * t * r + c[4] * t * t + c[5] * r * r
              + c[6] * t * t * r + c[7] * t * r * r + c[8] * t * t * r * r)
-    return F.bround(value.cast("decimal(30,12)"), 1).cast("double")
+    return F.bround(value.try_cast("decimal(30,12)"), 1).cast("double")
 
 
 def _clip_0_100(x: Column) -> Column:

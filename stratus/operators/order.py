@@ -14,8 +14,10 @@ def with_rank(df: DataFrame, value: str, ascending: bool = False) -> DataFrame:
 
     Rows are counted per distinct value first. The running total that turns
     the counts into ranks sees each value once: rounded temperatures have a
-    few thousand, however many rows hold them.
+    few thousand, however many rows hold them. The rows are used for the
+    counts and again for the result, so they are checkpointed first.
     """
+    df = cut_lineage(df)
     order = F.col("_value").asc_nulls_last() if ascending else F.col("_value").desc_nulls_last()
     before = F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
     counts = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))

@@ -12,10 +12,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.operators import clean, features, rollup, serving
+from stratus.plans import jobs
 from stratus.plans.layers import Layers
 from stratus.plans.sqltext import (DAILY_COLUMN_LIST, DAILY_CTE, FULLEST_ORDER, HISTORY_CTE, LATEST_ORDER,
                                    SILVER_COLUMN_LIST, SILVER_CTE, TYPED_SELECT, features_cte, half_even_of,
                                    mean_half_even)
+from stratus.schemas import TARGET
+from stratus.session import cut_lineage
+from stratus.sources.sinks import Warehouse
 
 # Rows ingested before this instant form the existing silver table in the
 # merge query; later rows are the new batch.
@@ -43,8 +47,14 @@ def valid_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.valid_flags(Layers(spark, data_dir).silver)
 
 
-def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows a later batch inserts into silver built from an earlier one.
+def _replaced(df: DataFrame, table: str, warehouse: Warehouse | None) -> DataFrame:
+    """Replace a stored table, by default in a fresh warehouse, and return it as stored."""
+    wh = warehouse or jobs.fresh_warehouse(df.sparkSession)
+    return wh.read(table, wh.replace(df, table))
+
+
+def merge_new_readings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rows a later batch inserts into the silver table built from an earlier one.
 
     Existing silver is built from readings ingested before ``MERGE_SPLIT``
     and the new batch from the rest; the result is the new rows whose
@@ -53,9 +63,9 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     split = F.lit(MERGE_SPLIT).cast("timestamp")
     bronze = layers.bronze
-    existing = clean.build_silver(bronze.where(F.col("ingested_at") < split))
-    new = clean.build_silver(bronze.where(F.col("ingested_at") >= split))
-    return clean.merge_new(existing, new)
+    wh = warehouse or jobs.fresh_warehouse(spark)
+    jobs.refresh_silver(bronze.where(F.col("ingested_at") < split), wh)
+    return jobs.insert_silver(bronze.where(F.col("ingested_at") >= split), wh)
 
 
 def _silver_of(condition: str) -> str:
@@ -91,9 +101,9 @@ SELECT {DAILY_COLUMN_LIST} FROM day_archive
 QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY sample_count DESC, {FULLEST_ORDER}) = 1"""
 
 
-def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily table accumulated with fresh summaries."""
-    return Layers(spark, data_dir).daily_history
+def daily_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The daily table after fresh summaries were added to the stored one."""
+    return _replaced(Layers(spark, data_dir).daily_history, jobs.DAILY_TABLE, warehouse)
 
 
 DAILY_HISTORY_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
@@ -110,18 +120,18 @@ cov AS (SELECT city, count(DISTINCT date) AS n_days, min(date) AS first_date, ma
 SELECT *, (SELECT min(n_days) FROM cov) AS min_days FROM cov"""
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest silver row of each city."""
-    return Layers(spark, data_dir).latest
+def latest_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The latest-snapshot table: the newest silver row of each city."""
+    return _replaced(Layers(spark, data_dir).latest, jobs.LATEST_TABLE, warehouse)
 
 
 LATEST_SNAPSHOT_SQL = f"""WITH {SILVER_CTE}
 SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY city ORDER BY {LATEST_ORDER}) = 1"""
 
 
-def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-history statistics per city and country."""
-    return rollup.city_stats(Layers(spark, data_dir).daily_history)
+def city_stats(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The statistics table: whole-history figures per city and country."""
+    return _replaced(rollup.city_stats(Layers(spark, data_dir).daily_history), jobs.STATS_TABLE, warehouse)
 
 
 _std = "stddev_samp(avg_temp_c)"
@@ -142,12 +152,12 @@ FROM history GROUP BY city, country"""
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts from bronze to labelled feature rows."""
+    """Row counts from bronze to labelled feature rows. Each layer is built once, from the one before it."""
     layers = Layers(spark, data_dir)
-    feats = layers.features_history
-    return rollup.layer_counts(
-        {"bronze": layers.bronze, "silver": layers.silver, "daily": layers.daily_history,
-         "features": feats}, features=feats)
+    silver = cut_lineage(layers.silver)
+    daily = cut_lineage(rollup.accumulate_daily(layers.day_archive, rollup.daily_summary(silver)))
+    feats = cut_lineage(features.build_features(daily).select("city", TARGET))
+    return rollup.layer_counts({"bronze": layers.bronze, "silver": silver, "daily": daily, "features": feats}, features=feats)
 
 
 LAYER_COUNTS_SQL = f"""WITH {HISTORY_CTE},
@@ -253,9 +263,12 @@ SELECT city, date, CAST(temp_range_d AS DOUBLE) AS temp_range,
 FROM idx"""
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 44-column model feature table over the fresh daily summaries."""
-    return Layers(spark, data_dir).features_fresh
+def feature_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The 44-column model feature table over the fresh daily summaries, stored if any row has a target."""
+    rows = cut_lineage(Layers(spark, data_dir).features_fresh)
+    if rows.where(F.col(TARGET).isNotNull()).isEmpty():
+        return rows
+    return _replaced(rows, jobs.FEATURES_TABLE, warehouse)
 
 
 FEATURE_TABLE_SQL = f"WITH {DAILY_CTE}{features_cte('daily')} SELECT * FROM feat"

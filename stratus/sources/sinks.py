@@ -38,6 +38,7 @@ class Version:
     folder: str
     schema: StructType | None
     entry: int = 0
+    by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Warehouse:
     @staticmethod
     def _as_version(table: str, number: int, entry: dict) -> Version:
         schema = StructType.fromJson(entry["schema"]) if entry else None
-        return Version(entry.get("version", 0), entry.get("folder", table), schema, number)
+        return Version(entry.get("version", 0), entry.get("folder", table), schema, number, entry.get("by"))
 
     def version(self, table: str) -> Version:
         """The table's present version. A table that was never replaced has version 0."""
@@ -95,12 +96,12 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Append rows; columns new to the table widen it."""
+    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None, by: str | None = None) -> None:
+        """Append rows; columns new to the table widen it. ``by`` names the writer of a new table."""
         self._write(df, self.path(table), partition_by)
-        self.widen(table, df.schema)
+        self.widen(table, df.schema, by)
 
-    def widen(self, table: str, schema: StructType) -> None:
+    def widen(self, table: str, schema: StructType, by: str | None = None) -> None:
         """Note the columns of rows just written to the table's folder."""
         while True:
             now = self.version(table)
@@ -108,40 +109,41 @@ class Warehouse:
             new = [f for f in schema if f.name not in known]
             if now.schema is not None and not new:
                 return
-            entry = {"version": now.number, "folder": now.folder, "schema": StructType([*(now.schema or []), *new]).jsonValue()}
+            columns = StructType([*(now.schema or []), *new])
+            entry = {"version": now.number, "folder": now.folder, "schema": columns.jsonValue(), "by": now.by or by}
             if self.journal(table).write(now.entry + 1, entry):
                 return
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
-                based_on: Version | None = None) -> Version:
+                based_on: Version | None = None, by: str | None = None) -> Version:
         """Replace rows and schema of a table, even when ``df`` reads that table.
 
         ``based_on`` is the version that ``df`` was made from, by default the
-        present one. Fails with ``OutdatedVersion`` when another writer
+        present one, and ``by`` names the writer. Fails with ``OutdatedVersion`` when another writer
         stored one since, and leaves that one in place.
         """
         base = based_on or self.version(table)
         folder = f"{table}.{base.number + 1}-{uuid.uuid4().hex[:12]}"
         self._written.add(self.folder(folder))
         self._write(df, self.folder(folder), partition_by)
-        entry = {"version": base.number + 1, "folder": folder, "schema": df.schema.jsonValue()}
+        entry = {"version": base.number + 1, "folder": folder, "schema": df.schema.jsonValue(), "by": by}
         if not self.journal(table).write(base.entry + 1, entry):
             raise OutdatedVersion(f"{table}: another writer stored a version after {base.number}")
         return self._as_version(table, base.entry + 1, entry)
 
     def update(self, table: str, change: Callable[[DataFrame | None], DataFrame],
-               partition_by: list[str] | None = None) -> Version:
+               partition_by: list[str] | None = None, by: str | None = None, based_on: Version | None = None) -> Version:
         """Replace a table by ``change`` of its content (None if there is none).
 
         When another writer stores a version first, the change is applied
         again to that one, so neither is lost.
         """
+        base = based_on or self.version(table)
         while True:
-            base = self.version(table)
             try:
-                return self.replace(change(self.read(table, base) if base.schema is not None else None), table, partition_by, base)
+                return self.replace(change(self.read(table, base) if base.schema is not None else None), table, partition_by, base, by)
             except OutdatedVersion:
-                continue
+                base = self.version(table)
 
     def remove_outdated(self, table: str) -> list[int]:
         """Remove the replaced versions that this run wrote, never the present one; returns their numbers.

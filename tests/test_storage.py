@@ -6,6 +6,7 @@ import json
 import os
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 
 import pytest
@@ -16,7 +17,7 @@ from stratus.plans import ingest, jobs, workflow
 from stratus.plans.layers import Layers
 from stratus.session import new_run_folder
 from stratus.sources import landing
-from stratus.sources.sinks import Warehouse, export_csv
+from stratus.sources.sinks import OutdatedVersion, Warehouse, export_csv
 from stratus.streaming import incremental
 
 
@@ -93,6 +94,43 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, warehouse):
     assert numbers() == [2, 3, 9] and before.count() == 4
 
 
+def test_two_writers_lose_nothing(spark, warehouse):
+    numbers = lambda version=None: sorted(r.id for r in warehouse.read("numbers", version).collect())
+    warehouse.append(spark.range(2), "numbers", by="stored")
+    both_read = warehouse.version("numbers")
+    warehouse.replace(warehouse.read("numbers").union(spark.range(10, 12)), "numbers", based_on=both_read, by="a")
+    with pytest.raises(OutdatedVersion):
+        warehouse.replace(spark.range(1), "numbers", based_on=both_read)
+    assert numbers() == [0, 1, 10, 11]
+    warehouse.update("numbers", lambda stored: stored.union(spark.range(20, 21)), based_on=both_read, by="b")
+    assert numbers() == [0, 1, 10, 11, 20]
+    assert [(v.number, v.by) for v in warehouse.versions("numbers")] == [(0, "stored"), (1, "a"), (2, "b")]
+    assert [numbers(v) for v in warehouse.versions("numbers")[:2]] == [[0, 1], [0, 1, 10, 11]]
+    assert warehouse.remove_outdated("numbers") == [1] and numbers() == [0, 1, 10, 11, 20]
+    assert Warehouse(spark, warehouse.root).remove_outdated("numbers") == []
+
+
+def test_writers_at_the_same_time_all_get_in(spark, warehouse):
+    warehouse.append(spark.range(1), "numbers")
+    add = lambda n: warehouse.update("numbers", lambda stored: stored.union(spark.range(n, n + 1)))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, range(1, 5)))
+    assert sorted(r.id for r in warehouse.read("numbers").collect()) == [0, 1, 2, 3, 4]
+    assert warehouse.version("numbers").number == 4
+
+
+def test_days_of_two_runs_are_those_of_one(spark, sf0001, warehouse):
+    layers = Layers(spark, sf0001)
+    warehouse.append(layers.day_archive, jobs.DAILY_TABLE, by="stored")
+    read = warehouse.version(jobs.DAILY_TABLE)
+    early = F.col("date") < "2026-01-01"
+    jobs.add_days(layers.daily_fresh.where(~early), warehouse, "late days", read)
+    jobs.add_days(layers.daily_fresh.where(early), warehouse, "early days", read)
+    expected, got = layers.daily_history, warehouse.read(jobs.DAILY_TABLE)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert [(r.version, r.run) for r in jobs.daily_versions(warehouse).collect()] == [(0, "stored"), (1, "late days"), (2, "early days")]
+
+
 def test_snapshots_are_kept_once_per_refresh(spark, sf0001, warehouse):
     panel = ingest.live_weather_panel(spark, sf0001, warehouse).collect()
     assert sorted(map(str, ingest.live_weather_panel(spark, sf0001, warehouse).collect())) == sorted(map(str, panel))
