@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.functions.codes import COLLECTOR_TEXT, LIVE_TEXT
+from stratus.operators import clean
 from stratus.operators.joins import semi_join_small
 from stratus.plans.layers import Layers
 from stratus.schemas import BRONZE_SCHEMA, RAW_COLUMNS, RAW_FIELDS
@@ -57,11 +58,17 @@ def live_panel(payload_rows: DataFrame, places: DataFrame, cities: list[str] | N
 
 
 def append_snapshots(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the snapshots (city, ``refreshed_at``) not stored yet; returns all of ``rows``."""
+    """Append the snapshots (city, ``refreshed_at``) not stored yet; returns all of ``rows``.
+
+    Snapshots lie in one partition for each day, so a refresh is compared
+    with its own day only, however long the history and however late it is.
+    """
     rows = cut_lineage(rows)
-    keys = ["city", "refreshed_at"]
-    new = rows.join(warehouse.read(LIVE_TABLE).select(*keys), keys, "left_anti") if warehouse.exists(LIVE_TABLE) else rows
-    warehouse.append(new.select(*rows.columns), LIVE_TABLE)
+    dated = rows.withColumn("date", F.to_date("refreshed_at"))
+    keys = ["city", "refreshed_at", "date"]
+    stored = clean.on_dates_of(warehouse.read(LIVE_TABLE), dated).select(*keys) if warehouse.exists(LIVE_TABLE) else None
+    new = dated if stored is None else dated.join(stored, keys, "left_anti")
+    warehouse.append(new.select(*dated.columns), LIVE_TABLE, partition_by=["date"])
     return rows
 
 
@@ -78,7 +85,7 @@ def live_snapshot_history(spark: SparkSession, data_dir: str, warehouse: Warehou
     layers = Layers(spark, data_dir)
     wh = warehouse or Warehouse(spark, new_run_folder(spark, "warehouse"))
     append_snapshots(payloads.live_conditions(layers.payloads, layers.places, every_refresh=True), wh)
-    return wh.read(LIVE_TABLE)
+    return wh.read(LIVE_TABLE).drop("date")
 
 
 def payload_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Incremental maintenance of bronze, silver and the daily table.
+"""Incremental maintenance of bronze, silver, the daily table and weather alerts.
 
 Each stream keeps its progress in a checkpoint folder (shared storage on a
 cluster), so a stop and restart resumes where it left off. Writes inside
@@ -8,6 +8,7 @@ a failure between writing and committing the offset - harmless:
 * bronze writes each micro-batch to its own ``batch_id=<n>`` folder with
   overwrite, so a replay rewrites the same files;
 * silver inserts only city-hours it does not hold yet;
+* alerts are found again from the stored moments, which a replay leaves as they are;
 * the daily table overwrites only the date partitions a batch touches,
   recomputed from everything stored so far.
 
@@ -22,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.operators import clean, rollup
+from stratus.operators import alerts, clean, rollup
 from stratus.schemas import BRONZE_SCHEMA, DAILY_COLUMNS, SILVER_COLUMNS
 from stratus.session import cut_lineage
 from stratus.sources import landing
@@ -32,6 +33,8 @@ BRONZE_TABLE = "bronze_weather_raw"
 QUARANTINE_TABLE = "landing_quarantine"
 SILVER_TABLE = "silver_weather_clean"
 DAILY_TABLE = "gold_weather_daily"
+MOMENTS_TABLE = "severity_moments"
+ALERTS_TABLE = "severe_weather_alerts"
 # Fields newer collectors add to each record, with their types.
 LATER_FIELDS = [("dew_point_c", "double")]
 
@@ -156,6 +159,49 @@ def start_daily(bronze: DataFrame, warehouse: Warehouse, checkpoint: str,
     return _run(bronze, lambda df, bid: refresh_daily_batch(df, warehouse), checkpoint, available_now)
 
 
+# ---- alerts -------------------------------------------------------------------
+
+def refresh_alerts_batch(bronze_rows: DataFrame, warehouse: Warehouse, moments_table: str = MOMENTS_TABLE,
+                         table: str = ALERTS_TABLE) -> None:
+    """Correct the stored alerts by a batch of readings, late ones included.
+
+    A city's alerts can only change from the last one that started before
+    its earliest new moment. From there they are found again; the moments
+    before are not read. Moments lie in one partition for each day, and only
+    the days of the batch are rewritten.
+    """
+    new = cut_lineage(alerts.severity_moments(clean.typed_readings(bronze_rows)))
+    if new.isEmpty():
+        return
+    stored = warehouse.find(moments_table, new.schema)
+    both = new if stored is None else clean.on_dates_of(stored, new).select(*new.columns).union(new)
+    merged = cut_lineage(both.groupBy("city", "crawled_at").agg(F.max("severity").alias("severity"), F.min("date").alias("date")))
+    (merged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(warehouse.path(moments_table)))
+    warehouse.widen(moments_table, merged.schema)
+
+    def correct(known: DataFrame | None) -> DataFrame:
+        since = new.groupBy("city").agg(F.min("crawled_at").alias("since"))
+        if known is not None:
+            started = known.join(since, "city").where("started_at <= since").groupBy("city").agg(F.max("started_at").alias("started"))
+            since = since.join(started, "city", "left").select("city", F.coalesce("started", "since").alias("since"))
+        since = cut_lineage(since)
+        first_day = since.agg(F.to_date(F.min("since"))).first()[0]
+        recent = warehouse.find(moments_table, new.schema).where(F.col("date") >= F.lit(first_day)).join(since, "city").where("crawled_at >= since")
+        found = alerts.find_alerts(recent.select(*new.columns))
+        if known is None:
+            return found
+        kept = known.join(since, "city", "left").where("since is null or started_at < since").select(*known.columns)
+        return kept.unionByName(found)
+
+    warehouse.update(table, correct)
+
+
+def start_alerts(bronze: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Raise and clear severe-weather alerts as readings arrive."""
+    return _run(bronze, lambda df, bid: refresh_alerts_batch(df, warehouse), checkpoint, available_now)
+
+
 def bronze_table(warehouse: Warehouse, table: str = BRONZE_TABLE) -> DataFrame:
     """The streamed bronze table: 27 fields, widening fields, then lineage.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import assert_same_rows, duck_frame
-from stratus.plans import dashboard, ingest, refine, training
+from stratus.plans import dashboard, ingest, monitoring, refine, training
 
 CASES = {
     "typed_readings": (refine.typed_readings, refine.TYPED_READINGS_SQL),
@@ -45,6 +45,8 @@ CASES = {
     "variant_split": (training.variant_split, training.VARIANT_SPLIT_SQL),
     "impute_means": (training.impute_means, training.IMPUTE_MEANS_SQL),
     "evaluate_models": (training.evaluate_models, training.EVALUATE_MODELS_SQL),
+    "clean_daily_rebuild": (monitoring.clean_daily_rebuild, monitoring.CLEAN_DAILY_REBUILD_SQL),
+    "crawl_gaps": (monitoring.crawl_gaps, monitoring.CRAWL_GAPS_SQL),
     "latest_batch": (ingest.latest_batch, ingest.LATEST_BATCH_SQL),
     "payload_rejects": (ingest.payload_rejects, ingest.PAYLOAD_REJECTS_SQL),
     "describe_codes": (ingest.describe_codes, ingest.DESCRIBE_CODES_SQL),
@@ -62,7 +64,7 @@ def test_query_matches_sql_at_sf001(spark, sf001, name):
 ODD_CASES = ["typed_readings", "hourly_dedup", "daily_summary", "keep_fullest_day", "daily_history",
              "city_stats", "latest_snapshot", "comfort_indices", "rolling_features", "current_kpis",
              "feature_table", "main_split", "impute_means", "latest_batch", "payload_rejects", "describe_codes",
-             "crawl_batch", "read_landing"]
+             "crawl_batch", "read_landing", "clean_daily_rebuild", "crawl_gaps"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
