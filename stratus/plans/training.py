@@ -23,6 +23,7 @@ from stratus.ml import prepare as P
 from stratus.ml import saved
 from stratus.ml import training as T
 from stratus.ml.backtest import walk_forward
+from stratus.ml.week import week_forecast as forecast_week
 from stratus.operators import serving
 from stratus.operators.pick import first_per_key
 from stratus.plans.jobs import fresh_warehouse
@@ -38,6 +39,7 @@ IMPORTANCE = "gold_ml_feature_importance"
 FULL_PREDICTIONS = "gold_ml_full_predictions"
 FORECAST = "gold_ml_forecast"
 SUMMARY = "ml_summary"
+WEEK = "gold_ml_week_forecast"
 RUNS = "ml_runs"
 
 
@@ -186,6 +188,20 @@ def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.forecast(cut_lineage(Layers(spark, data_dir).features_history))
 
 
+def week_forecast(spark: SparkSession, data_dir: str, sizes: T.FitSizes = T.FitSizes()) -> DataFrame:
+    """Forecast every city's next seven days, replace the stored table and export it as CSV.
+
+    Uses the winner of the second suite's last run, which is trained if there was none.
+    """
+    wh = training_warehouse(spark, data_dir, T.VARIANT)
+    if not wh.exists(METRICS):
+        _train(spark, data_dir, T.VARIANT, sizes)
+    model = last_model(run_registry(spark, data_dir), T.VARIANT)
+    wh.replace(forecast_week(cut_lineage(Layers(spark, data_dir).features_history), model), WEEK)
+    export_csv(wh.read(WEEK), f"{wh.root}/exports/{T.VARIANT}/{WEEK}")
+    return wh.read(WEEK)
+
+
 # ---- published tables and the views over them -------------------------------
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

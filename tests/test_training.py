@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.ml import training as T
+from stratus.ml.week import week_forecast
 from stratus.operators import features, serving
 from stratus.plans import training
 from stratus.schemas import DAILY_COLUMNS, TARGET
@@ -127,6 +128,23 @@ forecast.write.parquet({root!r} + "/forecast")
     assert sorted(found.collect()) == sorted(store[T.MAIN].read(training.FORECAST).collect())
 
 
+def test_week_forecast_starts_with_tomorrows_and_knows_its_errors(store, feature_table):
+    model = training.last_model(training.run_store(store[T.VARIANT]), T.VARIANT)
+    rows = week_forecast(feature_table, model).collect()
+    assert sorted((r.city, r.days_ahead) for r in rows) == [(c, h) for c in ("Aa", "Bb", "Cc", "Lone") for h in range(1, 8)]
+    published = {r.city: r for r in store[T.VARIANT].read(training.FORECAST).collect()}
+    assert {r.city: r.forecast_temp for r in rows if r.days_ahead == 1} == {c: r.forecast_temp_next_day for c, r in published.items()}
+    assert all(r.forecast_date - r.date == dt.timedelta(r.days_ahead) for r in rows)
+    table = feature_table.toPandas().sort_values(["city", "date"])
+    dates = sorted(table.dropna(subset=[TARGET])["date"].unique())
+    held = (table["date"] > dates[int(0.8 * len(dates))]) & table[TARGET].notna()
+    for h in range(1, 8):
+        error = (table.groupby("city")["avg_temp_c"].shift(-h) - table["avg_temp_c"])[held].dropna()
+        found = {(r.test_rows, r.rmse_persistence) for r in rows if r.days_ahead == h}
+        assert found == {(len(error), round(float(np.sqrt((error**2).mean())), 4) if len(error) else None)}
+    assert {r.rmse_model for r in rows if r.days_ahead == 1} == {r.rmse_test for r in store[T.VARIANT].read(training.METRICS).where("is_best").collect()}
+
+
 def test_every_kind_of_model_survives_saving(spark, feature_table):
     data = T.prepare(feature_table, T.MAIN, cluster_starts=2)
     for name in T.MAIN_MODELS + ["GradientBoosting", "Ridge"]:
