@@ -38,6 +38,11 @@ def script(word: str) -> str:
     return _NAMES[bisect(_STARTS, ord(word[0])) - 1]
 
 
+def has_letter(word: str) -> bool:
+    """False for fractions, Roman numerals and other numbers that count as word characters."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 def grams(word: str) -> list[str]:
     """Pairs and triples of characters, word ends included."""
     w = f" {word} "
@@ -84,7 +89,12 @@ class LanguageModel:
         return self.__dict__ | {"_cache": None}
 
     def word_row(self, word: str) -> bytes:
-        """The word's length and its score under each language; those that do not use its script score far less."""
+        """The word's length and its score under each language; those that do not use its script score far less.
+
+        Nothing for a word without letters.
+        """
+        if not has_letter(word):
+            return b""
         scores = np.array([self.log_probs.get(g, self.unseen) for g in grams(word)]).sum(0)
         fits = self.by_script.get(script(word))
         if fits:
@@ -112,7 +122,7 @@ class LanguageModel:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(language, start, end) of each span, in characters of the lower-cased text."""
-        places = [m.span() for m in WORD.finditer(text.lower())]
+        places = [m.span() for m in WORD.finditer(text.lower()) if has_letter(m[0])]
         out: list[tuple[str, int, int]] = []
         for k, (start, end) in zip(self.label(text)[0].tolist(), places, strict=True):
             name = self.languages[k]
@@ -121,23 +131,24 @@ class LanguageModel:
         return out
 
 
-def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000, groups: int = 50) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int | None = None, groups: int = 50) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``.
 
-    Counts n-grams in at most ``sample`` documents of each language, chosen
-    by a hash of ``doc_id`` (the same number from each of ``groups``), and keeps the ``max_grams`` most frequent of each language.
+    Counts n-grams in about ``sample`` documents of each language, chosen
+    by a hash of ``doc_id`` (the same number from each of ``groups``). Keeps all
+    of them, or the ``max_grams`` most frequent of each language.
     Without any labelled text the model knows no language.
     """
     # A language may hold most of the documents, so its share is drawn in several groups.
     by_group = Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = known.withColumn("rank", F.row_number().over(by_group)).where(F.col("rank") <= sample // groups)
+    chosen = known.withColumn("rank", F.row_number().over(by_group)).where(F.col("rank") <= -(-sample // groups))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for word, n in Counter(WORD.findall(text.as_py().lower())).items():
+                for word, n in Counter(filter(has_letter, WORD.findall(text.as_py().lower()))).items():
                     found[lang, "\0" + script(word)] += n
                     for g in grams(word):
                         found[lang, g] += n
@@ -150,9 +161,11 @@ def fit_languages(docs: DataFrame, sample: int = 1000, max_grams: int = 60_000,
         .select("lang", "text")
         .mapInArrow(count, "lang string, gram string, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))).where(F.col("rank") <= max_grams)
-        .select("lang", "gram", "n").collect()
     )
+    if max_grams:
+        most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+        counts = counts.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= max_grams)
+    counts = counts.select("lang", "gram", "n").collect()
     languages = sorted({r.lang for r in counts})
     at = {lang: k for k, lang in enumerate(languages)}
     table = {}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -65,13 +66,33 @@ class BestFit:
         return target, self.capacity - free
 
 
+class TokenWords:
+    """Splits texts into the words that are encoded apart, special tokens among them.
+
+    A special token counts only as written, so it is found before words are
+    lower-cased; it is told from a word by its type.
+    """
+
+    def __init__(self, special: list[str]):
+        self.pattern = re.compile(b"(" + b"|".join(re.escape(t.encode()) for t in sorted(special, key=len, reverse=True)) + b")") if special else None
+
+    def __call__(self, text: bytes) -> list[bytes | str]:
+        if not self.pattern or not self.pattern.search(text):
+            return text.lower().split()
+        words: list[bytes | str] = []
+        for k, part in enumerate(self.pattern.split(text)):
+            words += [part.decode()] if k % 2 else part.lower().split()
+        return words
+
+
 @functools.lru_cache(maxsize=1)
-def _cache(path: str) -> WordCache:
+def _cache(path: str) -> tuple[TokenWords, WordCache]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items() if t.special}
+    tokenizer.encode_special_tokens = True  # lower-cased words can look like them
     model = tokenizer.model
     # Byte-level vocabularies write each byte as one printable character.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -85,8 +106,10 @@ def _cache(path: str) -> WordCache:
     # Lower-cased, a letter can become one with a separate accent, where the tokenizer splits the word.
     plain = lambda letters: letters.isalpha() and letters.lower().isalpha()
 
-    def encode(word: bytes) -> bytes:
+    def encode(word: bytes | str) -> bytes:
         """Words of Latin letters, with a full stop or comma at most, go straight to the merge table."""
+        if isinstance(word, str):
+            return array("I", [special[word]]).tobytes()
         text = word.decode()
         if plain(text) and max(text) < "\u0250":
             ids = merged(text)
@@ -96,7 +119,7 @@ def _cache(path: str) -> WordCache:
             ids = tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
-    return WordCache(encode)
+    return TokenWords(list(special)), WordCache(encode)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -109,11 +132,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cache(tokenizer)
+        words, cache = _cache(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                raw = cache.join(text.as_buffer().to_pybytes().lower().split()) + end
+                raw = cache.join(words(text.as_buffer().to_pybytes())) + end
                 for k, at in enumerate(range(0, len(raw), 4 * capacity)):
                     part = raw[at : at + 4 * capacity]
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))

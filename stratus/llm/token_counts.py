@@ -72,20 +72,20 @@ def count_tokens(docs: DataFrame, sections: Column, ranks_file: str, rule: str =
         names = [x.split()[0] for x in COUNTS.split(", ")]
         for batch in batches:
             found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * len(names)]
-            for doc_id, parts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for row, parts in enumerate(batch.column(1)):
                 parts = [p or "" for p in parts.as_py()]
                 if not parts:
                     continue
                 tokens = encoding.encode_ordinary("".join(parts))
                 counts, crossing = attribute(np.array([len(p.encode()) for p in parts]), widths[tokens], rule)
                 length = np.array([len(p) for p in parts])
-                found.append([np.full(len(parts), doc_id), np.arange(len(parts)), np.cumsum(length) - length, length, counts, crossing])
-            kinds = (pa.int64(), pa.int32(), *[pa.int64()] * 4)
-            yield pa.record_batch([pa.array(np.concatenate(c), k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names=names)
+                found.append([np.full(len(parts), row), np.arange(len(parts)), np.cumsum(length) - length, length, counts, crossing])
+            rows, *values = (np.concatenate(c) for c in zip(*found, strict=True))
+            kinds = (pa.int32(), *[pa.int64()] * 4)
+            yield pa.record_batch([batch.column(0).take(pa.array(rows)), *(pa.array(v, k) for v, k in zip(values, kinds, strict=True))], names=names)
 
-    known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), sections.alias("sections"))
-    counted = known.where("sections is not null").mapInArrow(count, COUNTS)
-    return counted.withColumn("doc_id", F.expr("nullif(doc_id, -1)"))
+    known = docs.select(F.col("doc_id").cast("long"), sections.alias("sections"))
+    return known.where("sections is not null").mapInArrow(count, COUNTS)
 
 
 def lines(text: Column) -> Column:

@@ -1,15 +1,18 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Every word becomes a symbol: insult (strong or weak), threat, target,
-negation, reported speech, or none. Finite-state patterns over a clause's
-symbols then weigh what the clause says: an insult aimed at someone counts
-more, a negated or quoted one less, and a threat counts only with a target.
-Which words insult is learned from labelled documents, and so is how much
-evidence makes a document toxic.
+negation, reported speech, determiner, or none. Small transducers read a
+clause's symbols one after the other. The first two lower the weight of what
+a negation or somebody else's words govern; the last one adds up what is
+left: insults, more for those aimed at someone, and threats that have a
+victim. They are composed into one machine, whose table is filled as clauses
+need it. Which words insult is learned from labelled documents, and so is how
+much evidence makes a document toxic.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import defaultdict
@@ -28,19 +31,91 @@ TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 #: Words of English, German, French and Spanish with a part in the grammar.
 GRAMMAR_WORDS = {
     b"T": "kill hurt destroy punch stab shoot strangle umbringen verprügeln töten erschießen tuer frapper étrangler matar golpear",
-    b"Y": "you your yourself du dich dir ihr euch tu toi te vous usted ustedes tú ti",
-    b"N": "not no never isn aren wasn nicht kein keine nie ne pas jamais nunca",
+    b"Y": "you your yourself du ihr tu toi vous usted ustedes tú ti",
+    b"O": "dich dir euch te",  # targets that may stand before the verb they belong to
+    b"N": "not no never isn aren wasn won don nicht kein keine nie ne pas jamais nunca",
     b"R": "said says called quoted wrote claimed sagte schrieb nannte dit écrit dijo escribió llamó",
+    b"D": "a an the some ein eine einen das un une des le la una el los",
 }
-BASE = {b"A": 1.0, b"B": 0.5}  # strong and weak insults
 CLAUSE = re.compile(rb"[^.]*[ABT][^.]*")
-#: Transducers, applied in turn: what they match in a clause multiplies its weight.
-TRANSDUCERS = [
-    (re.compile(rb"Y.{0,3}[AB]|[AB].{0,3}Y"), 1.5),  # aimed at a target
-    (re.compile(rb"N.{0,1}[AB]"), 0.7),  # negated just before
-    (re.compile(rb"R.{0,4}[AB]"), 0.7),  # somebody else's words
-]
-THREAT = re.compile(rb"T.{0,3}Y|Y.{0,3}T")
+INSULTS = {"A": 1.0, "B": 0.5}  # strong and weak
+AIMED, NEGATED, REPORTED = 1.5, 0.4, 0.7
+NEAR = 3  # words between an insult or threat and its target
+Label = tuple[str, float]
+
+
+def negation(words_ago: int | None, label: Label) -> tuple[int | None, Label]:
+    """Lower what follows a negation with at most two words between."""
+    sign, weight = label
+    if sign == "N":
+        return 0, label
+    if words_ago is None:
+        return None, label
+    return (words_ago + 1 if words_ago < 2 else None), (sign, weight * NEGATED if sign in "ABT" else weight)
+
+
+def reported_speech(open_: bool, label: Label) -> tuple[bool, Label]:
+    """Lower what follows a verb of saying, up to the end of the clause."""
+    sign, weight = label
+    return open_ or sign == "R", (sign, weight * REPORTED if open_ and sign in "ABT" else weight)
+
+
+#: What the last transducer remembers: words since a target and since an object pronoun, the last insult without a target
+#: with its age, the last threat with its age, and a threat whose victim was just named.
+Aim = tuple[int, int, float, int, float, int, float]
+START: Aim = (NEAR + 1, NEAR + 1, 0.0, 0, 0.0, 0, 0.0)
+
+
+def aim(state: Aim, label: Label) -> tuple[Aim, float]:
+    """Weigh insults and threats by their targets.
+
+    A threat needs a victim after it, or before it where the language puts
+    it there. A determiner starts another object: neither "kill the weeds near
+    you" nor "shoot you an email" threatens anyone.
+    """
+    target, before, insult, insult_age, threat, threat_age, named = state
+    sign, weight = label
+    found = 0.0 if sign == "D" else named
+    named = 0.0
+    target, before, insult_age, threat_age = min(target + 1, NEAR + 2), min(before + 1, NEAR + 2), insult_age + 1, threat_age + 1
+    insult, insult_age = (insult, insult_age) if insult and insult_age <= NEAR + 1 else (0.0, 0)
+    threat, threat_age = (threat, threat_age) if threat and threat_age <= NEAR + 1 else (0.0, 0)
+    if sign in INSULTS:
+        worth = INSULTS[sign] * weight
+        aimed = min(target, before) <= NEAR + 1
+        found += worth * (AIMED if aimed else 1)
+        insult, insult_age = (0.0, 0) if aimed else (worth, 0)
+    elif sign == "T":
+        if before <= NEAR + 1:
+            found += weight
+        else:
+            threat, threat_age = weight, 0
+    elif sign in "YO":
+        found += insult * (AIMED - 1)
+        insult, insult_age, named, threat, threat_age = 0.0, 0, threat, 0.0, 0
+        target, before = 0, 0 if sign == "O" else before
+    elif sign == "D":
+        threat, threat_age = 0.0, 0
+    return (target, before, insult, insult_age, threat, threat_age, named), found
+
+
+@functools.cache
+def step(state: tuple, sign: int) -> tuple[tuple, float]:
+    """One transition of the composed transducers: each reads what the one before it puts out."""
+    negated, reported, aims = state
+    negated, label = negation(negated, (chr(sign), 1.0))
+    reported, label = reported_speech(reported, label)
+    aims, weight = aim(aims, label)
+    return (negated, reported, aims), weight
+
+
+def clause_weight(signs: bytes) -> float:
+    """What a clause says, from the symbols of its words."""
+    state, total = (None, False, START), 0.0
+    for sign in signs + b".":
+        state, weight = step(state, sign)
+        total += weight
+    return total
 
 
 @dataclass
@@ -66,14 +141,7 @@ class ToxicityModel:
     def evidence(self, text: str | None) -> float:
         """The summed weights of all clauses that match."""
         self._cache = self._cache or WordCache(self.symbol)
-        total = 0.0
-        for clause in CLAUSE.findall(self._cache.join(TOKEN.findall((text or "").lower()))):
-            weight = sum(w * clause.count(sign) for sign, w in BASE.items())
-            for pattern, factor in TRANSDUCERS:
-                if pattern.search(clause):
-                    weight *= factor
-            total += weight + bool(THREAT.search(clause))
-        return total
+        return sum(map(clause_weight, CLAUSE.findall(self._cache.join(TOKEN.findall((text or "").lower())))))
 
     def score(self, text: str | None) -> float:
         """From 0 without evidence towards 1; 0.3 at the learned level."""

@@ -19,7 +19,8 @@ def test_languages_of_held_out_documents(spark, sf001, texts, nothing):
     right = found.where("held_out").join(docs, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
     model = language.fit_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
-    assert model.identify(None) == model.identify(" 12 \n") == ("und", 0.0)
+    assert model.identify(None) == model.identify(" 12 \n") == model.identify("½ ² ① Ⅷ") == ("und", 0.0)
+    assert model.spans("½ the Ⅷ") == [("en", 2, 5)]
     assert language.fit_languages(nothing.withColumn("lang", F.lit("en"))).identify("word") == ("und", 0.0)
 
 
@@ -72,6 +73,19 @@ def test_clauses_weigh_targets_negations_and_quotes():
     assert model.score(None) == model.score("") == 0 and model.score("zorp zorp") < 1
 
 
+def test_negation_and_reported_speech_govern_only_their_part():
+    # Insults and threats made up for this test.
+    model = toxicity.ToxicityModel({"zorp": b"A"})
+    threat = model.evidence("i will kill you")
+    assert threat > model.evidence("he said i will kill you") > model.evidence("i will not kill you") > 0
+    assert model.evidence("ich werde dich umbringen") == model.evidence("je vais te tuer") == threat
+    assert model.evidence("shoot you an email") == model.evidence("how do you kill weeds") == model.evidence("kill the weeds near you") == 0
+    one, other = model.evidence("a zorp"), model.evidence("not a zorp")
+    assert model.evidence("this one is not a zorp but that one surely is a zorp") == one + other and other < one
+    assert model.evidence("what a zorp you are") == model.evidence("you are a zorp") > one
+    assert model.evidence("a zorp was here, he said") == one > model.evidence("he said a zorp was here")
+
+
 def test_base_scores_and_counts_equal_a_count_by_hand(spark, texts, nothing):
     training = fold(F.col("doc_id"), 7) != 2
     rows = texts.where("doc_id is not null").select("doc_id", "text", training.alias("t")).collect()

@@ -51,13 +51,25 @@ def test_pieces_hold_the_library_ids_and_sequences_have_no_gaps(spark, texts, sf
 def test_words_of_every_latin_letter_get_the_library_ids():
     from tokenizers import Tokenizer
 
-    library, cache = Tokenizer.from_file(tokenizer(WORDS)), packing._cache(tokenizer(WORDS))
+    library, (_, cache) = Tokenizer.from_file(tokenizer(WORDS)), packing._cache(tokenizer(WORDS))
     for letter in filter(str.isalpha, map(chr, range(0x250))):
         for word in (letter + "stanbul", letter + "stanbul.", "a" + letter):
             ids = np.frombuffer(cache.encode(word.encode()), "<u4").tolist()
             assert ids == library.encode(word, add_special_tokens=False).ids, word
 
 
+def test_special_tokens_count_as_written(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer(WORDS))
+    rows = ["a <|endoftext|> b", "A<|endoftext|>B.", "<|ENDOFTEXT|> x", "<|startoftext|><|endoftext|><|endoftext|>", "<|endoftext", "İ<|endoftext|>\n<|EndOfText|>"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: (r.length, r.ids_crc32) for r in packing.token_pieces(docs, tokenizer(WORDS)).collect()}
+    for k, text in enumerate(rows):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        assert got[k] == (len(ids), zlib.crc32(ids.tobytes())), text
+
+
 def test_best_fit_takes_the_fullest_bin_that_fits_and_closes_the_fullest():
     packer = packing.BestFit(10, 2)
     assert [packer.place(n) for n in (6, 7, 3, 4, 9, 2)] == [(0, 0), (1, 0), (1, 7), (0, 6), (2, 0), (3, 0)]
@@ -104,6 +116,7 @@ def test_character_map_equals_the_library_normaliser():
 
 def test_section_counts_add_up_to_the_whole_text(texts, nothing):
     encoding, _ = token_counts._encoding(tokenizer(BYTES))
+    texts = texts.select("doc_id", "text").union(texts.where("doc_id = 7").select(F.lit(-1), "text"))
     rows = token_counts.count_tokens(texts, token_counts.lines(F.col("text")), tokenizer(BYTES)).groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n"), F.sum("length").alias("c")
     ).collect()
