@@ -26,7 +26,7 @@ from stratus.llm.words import WordCache
 
 MARK = "▁"  # stands for a space inside pieces
 SEGMENT = re.compile(" +[^ ]*")
-DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string"
 
 
 class CharacterMap:
@@ -88,40 +88,40 @@ class PieceCodec:
         self.cache = WordCache(lambda word: array("I", self.words.encode(word[1:]) or [self.blank]).tobytes())
         self.blank = self.model.piece_to_id(MARK)
         self.begin, self.end = self.model.bos_id(), self.model.eos_id()
+        pieces = range(self.model.get_piece_size())
+        if not any(map(self.model.is_byte, pieces)):
+            raise ValueError(f"{path}: the vocabulary has no bytes to spell unknown characters with")
+        self.sizes = np.array([1 if self.model.is_byte(k) else len(self.model.id_to_piece(k).encode()) for k in pieces])
+
+    def align(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text, and the byte offsets in its UTF-8 at which each piece starts and ends.
+
+        Every piece covers as many bytes of the normalised text as it is long
+        (a space is one there and three inside a piece), and each of these
+        remembers where it came from. A piece that is only the space put
+        before the text has an empty span.
+        """
+        if not text:
+            return np.zeros(0, "<u4"), np.zeros((0, 2), "<u4")
+        normal, places = self.characters.normalise(text.encode())
+        ids = np.frombuffer(self.cache.join(SEGMENT.findall(" " + normal.decode().replace(MARK, " "))), "<u4")
+        ends = np.cumsum(self.sizes[ids])
+        plain = np.frombuffer(b" " + normal, np.uint8)
+        shown = np.cumsum(np.where(plain == 32, 3, 1))
+        after = places[np.searchsorted(shown, ends, "right") - 1]
+        return ids, np.column_stack([np.append(0, after[:-1]), after]).astype("<u4")
 
     def encode(self, text: str) -> np.ndarray:
         """All ids, with the begin and end ids."""
-        if self.characters.units:
-            text = self.characters.normalise(text.encode())[0].decode()
-        found = self.cache.join(SEGMENT.findall(" " + text.replace(MARK, " "))) if text else b""
-        return np.concatenate([[self.begin], np.frombuffer(found, "<u4"), [self.end]]).astype("<u4")
+        return self.closed(self.align(text)[0])
 
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """(id, start, end) of each piece, begin and end ids left out: byte offsets into the text's UTF-8.
+    def closed(self, ids: np.ndarray) -> np.ndarray:
+        return np.concatenate([[self.begin], ids, [self.end]]).astype("<u4")
 
-        A piece that is only the space put before the text has an empty span.
-        """
-        source = text.encode()
-        normal, places = self.characters.normalise(source)
-        ids = self.encode(text)[1:-1].tolist()
-        # A space is one byte in the text and three as a mark inside pieces.
-        shown = (MARK + normal.decode().replace(" ", MARK)).encode() if text else b""
-        plain = np.frombuffer((" " + normal.decode()).encode(), np.uint8) if text else np.zeros(0, np.uint8)
-        width = np.where(plain == 32, 3, 1)
-        back = np.append(np.repeat(np.arange(len(plain)), width), len(plain))  # shown byte -> byte after the added space
-        out, at = [], 0
-        for k in ids:
-            piece = self.model.id_to_piece(k)
-            if self.model.is_byte(k):
-                size = 1
-            elif self.model.is_unknown(k):
-                size = len(shown[at:].decode()[:1].encode())
-            else:
-                size = len(piece.encode())
-            first, last = back[at], back[at + size]
-            out.append((k, int(places[max(first - 1, 0)]), int(places[max(last - 1, 0)])))
-            at += size
-        return out
+    def spans(self, text: str) -> list[tuple[int, int, int]]:
+        """(id, start, end) of each piece, begin and end ids left out: byte offsets into the text's UTF-8."""
+        ids, spans = self.align(text)
+        return [(k, a, b) for k, (a, b) in zip(ids.tolist(), spans.tolist(), strict=True)]
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
@@ -146,8 +146,10 @@ def encode_spans(text: Column, model: str) -> Column:
 
 
 def round_trip(docs: DataFrame, model: str) -> DataFrame:
-    """Encode and decode every text of ``docs`` (``doc_id``, ``text``); count the ids and digest both results.
+    """Encode and decode every text of ``docs`` (``doc_id``, ``text``); count the ids and digest the results.
 
+    ``spans_sha256`` is that of each piece's start and end in the text's
+    bytes, as little-endian unsigned 32-bit integers.
     Null text is empty: the begin and end ids alone. Rows stay one to one,
     repeated ones too. An empty table gives an empty result.
     """
@@ -157,11 +159,12 @@ def round_trip(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                ids = pieces.encode(text.as_py())
-                decoded = pieces.decode(ids.tolist())
-                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-            columns = list(zip(*rows, strict=True)) or [[], [], []]
-            kinds = (pa.int64(), pa.string(), pa.string())
+                ids, spans = pieces.align(text.as_py())
+                ids = pieces.closed(ids)
+                results = (ids.tobytes(), pieces.decode(ids.tolist()).encode(), spans.tobytes())
+                rows.append((len(ids), *(hashlib.sha256(r).hexdigest() for r in results)))
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            kinds = (pa.int64(), *[pa.string()] * 3)
             yield pa.record_batch(
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 names=[x.split()[0] for x in DIGESTS.split(", ")],

@@ -81,6 +81,20 @@ def test_best_fit_takes_the_fullest_bin_that_fits_and_closes_the_fullest():
         filled[number] += n
 
 
+def walk(library, text: str, ids: list[int]) -> list[tuple[int, int]]:
+    """Byte spans of pieces, found by walking through the text character by character."""
+    source, at, spans = (" " + text).encode(), 0, []
+    for k in ids:
+        start = at
+        if library.is_byte(k):
+            at += 1
+        else:
+            for letter in library.id_to_piece(k):
+                at += 1 if letter == "▁" and source[at] == 32 else len(letter.encode())
+        spans.append((max(start - 1, 0), at - 1))
+    return spans
+
+
 def test_round_trip_equals_the_library(spark, texts, sf001):
     library = pieces.codec(tokenizer(PIECES)).model
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(300).union(texts.select("doc_id", "text"))
@@ -88,7 +102,8 @@ def test_round_trip_equals_the_library(spark, texts, sf001):
     for doc_id, text in docs.collect():
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         digest = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
-        expected.append((doc_id, len(ids), digest, hashlib.sha256(library.decode(ids).encode()).hexdigest()))
+        spans = hashlib.sha256(np.array(walk(library, text or "", ids[1:-1]), "<u4").tobytes()).hexdigest()
+        expected.append((doc_id, len(ids), digest, hashlib.sha256(library.decode(ids).encode()).hexdigest(), spans))
     got = [tuple(r) for r in pieces.round_trip(docs, tokenizer(PIECES)).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
