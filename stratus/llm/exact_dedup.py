@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.words import lower_ascii
+from stratus.session import cut_lineage
 
 SLOTS = "quotient long, remainders binary, counts binary"
 
@@ -75,16 +76,20 @@ def repeated_fingerprints(filters: DataFrame, quotient_bits: int) -> DataFrame:
     return filters.repartition("quotient").sortWithinPartitions("quotient").mapInArrow(merge, "fingerprint long")
 
 
-def dedup_texts(docs: DataFrame, quotient_bits: int = 12) -> DataFrame:
+def dedup_texts(docs: DataFrame, quotient_bits: int = 12, at_hand: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, one row per row of ``docs``.
 
     Texts are equal when they agree after lower-casing A-Z; null counts as
     empty. Of equal texts the row with the largest ``doc_id`` stays; of rows
     that share that id too, one. A null ``doc_id`` is smaller than any other.
+
+    Up to ``at_hand`` repeated fingerprints (8 bytes each) go to every task, so
+    that texts without a copy never leave theirs. More are joined.
     """
     text = lower_ascii(F.coalesce("text", F.lit("")))
     rows = docs.select(F.col("doc_id"), text.alias("text")).withColumn("fingerprint", F.xxhash64("text"))
-    repeated = repeated_fingerprints(build_filters(rows.select("fingerprint"), quotient_bits), quotient_bits)
+    repeated = cut_lineage(repeated_fingerprints(build_filters(rows.select("fingerprint"), quotient_bits), quotient_bits))
+    repeated = F.broadcast(repeated) if repeated.count() <= at_hand else repeated
     # Grouping by the text itself compares every byte, and copies collapse within each task
     # before they meet, however many there are.
     groups = (

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.neighbours import matrix
+from stratus.llm.blocks import ask_blocks, matrix
 from stratus.session import cut_lineage
 
 OFFERS = "anchor_id long, down long, negative boolean, vec_id long"
@@ -36,49 +36,33 @@ def by_anchor(offers: DataFrame) -> DataFrame:
     return offers.repartition("anchor_id").sortWithinPartitions("anchor_id", "down", "negative", "vec_id")
 
 
-def against_blocks(rows: DataFrame, anchors: DataFrame, pick: Pick, negative: bool) -> DataFrame:
+def offers(rows: DataFrame, anchors: DataFrame, blocks: int, pick: Pick, negative: bool) -> DataFrame:
     """Offers that ``pick`` makes from the scores of each anchor in each block.
 
     ``pick`` gets a block's scores for one anchor, which of its rows share the
     anchor's label, and the anchor's columns; it yields positions in the block.
     """
-    kept = [c for c in anchors.columns if c != "block"]
-    tagged = rows.withColumn("asks", F.lit(False)).unionByName(anchors.withColumn("asks", F.lit(True)), allowMissingColumns=True)
-    blocks = tagged.repartition("block").sortWithinPartitions("block", "asks", "vec_id")
+    names = anchors.columns
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, block = None, [], None
-        for batch in batches:
-            cuts = np.flatnonzero(np.diff(batch.column("block").to_numpy()) | np.diff(batch.column("asks").to_numpy(zero_copy_only=False))) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-                part = batch.slice(a, b - a)
-                if part.column("block")[0].as_py() != number:
-                    number, held, block = part.column("block")[0].as_py(), [], None
-                if not part.column("asks")[0].as_py():
-                    held.append(part)
-                    continue
-                if not held:  # the hash left this block without rows
-                    continue
-                if block is None:
-                    table = pa.Table.from_batches(held).combine_chunks()
-                    block = [table.column(c).combine_chunks() for c in ("vec_id", "label", "embedding")]
-                    ids, labels, vectors = block[0].to_numpy(), block[1].to_numpy(), matrix(block[2])
-                    exact = len(vectors[0]) * np.abs(vectors).max() * LARGEST < 2**53
-                asked = matrix(part.column("embedding"))
-                for at in range(0, len(part), 64):
-                    some = asked[at : at + 64]
-                    scores = (some @ vectors.T).astype(np.int64) if exact else some.astype(np.int64) @ vectors.T.astype(np.int64)
-                    out = [[], [], []]
-                    for row, anchor in zip(scores, part.slice(at, 64).select(kept).to_pylist(), strict=True):
-                        for found in pick(np.where(ids == anchor["vec_id"], np.iinfo(np.int64).min, row), labels == anchor["label"], anchor):
-                            out[0].append(np.full(len(found), anchor["vec_id"]))
-                            out[1].append(-row[found])
-                            out[2].append(ids[found])
-                    columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in out]
-                    kind = pa.array(np.full(len(columns[0]), negative))
-                    yield pa.record_batch([*columns[:2], kind, columns[2]], names=["anchor_id", "down", "negative", "vec_id"])
-
-    return blocks.mapInArrow(offer, OFFERS)
+    def hold(block: pa.RecordBatch) -> tuple:
+        vectors = matrix(block.column("embedding"))
+        exact = vectors.shape[1] * np.abs(vectors).max() * LARGEST < 2**53  # then doubles add up without rounding
+        return block.column("vec_id").to_numpy(), block.column("label").to_numpy(), vectors if exact else vectors.astype(np.int64)
+
+    def answer(held: tuple, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, labels, vectors = held
+        for at in range(0, len(asked), 64):
+            some = asked.slice(at, 64)
+            scores = (matrix(some.column("embedding")).astype(vectors.dtype) @ vectors.T).astype(np.int64)
+            out = [[np.zeros(0, np.int64)] for _ in range(3)]
+            for row, anchor in zip(scores, some.select(names).to_pylist(), strict=True):
+                for found in pick(np.where(ids == anchor["vec_id"], np.iinfo(np.int64).min, row), labels == anchor["label"], anchor):
+                    for column, new in zip(out, (np.full(len(found), anchor["vec_id"]), -row[found], ids[found]), strict=True):
+                        column.append(new)
+            who, down, row = (pa.array(np.concatenate(c)) for c in out)
+            yield pa.record_batch([who, down, pa.array(np.full(len(who), negative)), row], names=["anchor_id", "down", "negative", "vec_id"])
+
+    return ask_blocks(rows, anchors, blocks, hold, answer, OFFERS)
 
 
 def best(scores: np.ndarray, able: np.ndarray, k: int) -> np.ndarray:
@@ -163,9 +147,8 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     blocks = 1 + one.count() // block
     rows = one.select("vec_id", "label", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
     anchors = one.where("anchor").select("vec_id", "label", "embedding")
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
 
-    alike = against_blocks(rows, anchors.select("*", everywhere), lambda scores, same, _: [best(scores, same, positives)], negative=False)
+    alike = offers(rows, anchors, blocks, lambda scores, same, _: [best(scores, same, positives)], negative=False)
     chosen = cut_lineage(by_anchor(alike).mapInArrow(first_positives(positives), POSITIVES))
 
     def in_windows(scores: np.ndarray, same: np.ndarray, anchor: dict) -> Iterator[np.ndarray]:
@@ -173,6 +156,6 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         yield np.unique(np.concatenate(found))
 
     tops = chosen.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set("positive_score").alias("tops"))
-    near = against_blocks(rows, anchors.join(tops, "vec_id").select("*", everywhere), in_windows, negative=True)
+    near = offers(rows, anchors.join(tops, "vec_id"), blocks, in_windows, negative=True)
     opened = chosen.select("anchor_id", (-F.col("positive_score")).alias("down"), F.lit(False).alias("negative"), F.col("positive_id").alias("vec_id"))
     return by_anchor(opened.union(near)).mapInArrow(fill_windows(negatives, low, high), NEGATIVES)

@@ -2,12 +2,12 @@
 
 Vectors are projected to a few dimensions and ordered along several Hilbert
 curves, each with its own projection and shift. Spark range-partitions each
-ordering; a query is compared with the keys around it on every curve, and the
-best of all curves gives it a score to beat. Vectors without any structure
-have no neighbourhoods that a curve could keep, so a second pass then runs
-the queries, in blocks, over one of the orderings: a stretch of the curve
-whose bounding ball cannot beat a query's score is skipped, the rest is
-compared, and nothing is missed.
+ordering; a query is compared with the keys around it on every curve, and
+what the windows find is merged and ranked again. Vectors without any
+structure have no neighbourhoods that a curve could keep, so an exact check
+follows: the queries go to every block of one of the orderings, a stretch of
+the curve whose bounding ball can't beat a query's worst match is skipped, and
+the rest adds the rows that the windows missed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.llm.blocks import ask_blocks, matrix
 from stratus.session import cut_lineage
 
 AXES, BITS = 8, 7
@@ -50,11 +51,6 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long lists as a matrix of doubles."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
-
-
 def best_matches(ids: np.ndarray, vectors: np.ndarray, floor: np.ndarray, k: int, own: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """For each query the ``k`` best rows that reach its floor, its own row left out; ties go to the smaller id."""
     out = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
@@ -72,7 +68,7 @@ def best_matches(ids: np.ndarray, vectors: np.ndarray, floor: np.ndarray, k: int
     return pa.record_batch([pa.array(c) for c in out], names=["query_id", "vec_id", "score"])
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4, block: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4, block: int = 4096) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows to each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are the rows where
@@ -80,8 +76,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4,
     ties go to the smaller ``vec_id``. Vectors that are null, zero, of
     another length than most, or that hold null or non-finite numbers take no
     part. Of rows that share a ``vec_id`` one counts. A query gets fewer rows
-    where there are fewer others. ``block`` queries at a time go to every
-    task of the second pass.
+    where there are fewer others. The exact check compares them with blocks
+    of about ``block`` rows.
     """
     fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     sound = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("query")).where(fine)
@@ -126,34 +122,37 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4,
     near = ordered.mapInArrow(compare, FOUND).distinct()
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     floors = near.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-    asked = cut_lineage(queries.join(floors, "vec_id", "left").withColumn("part", F.xxhash64("vec_id")))
-    parts = -(-asked.count() // block)
-    line = ordered.where("curve = 0 and not query").select("vec_id", "embedding")
-    found = [near.limit(0)]
-    for part in range(parts):
-        chosen = asked.where(F.pmod("part", F.lit(parts)) == part).toArrow().combine_chunks()
-        found.append(line.mapInArrow(_scan(chosen, k), FOUND))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    ranked = every.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
+    line = ordered.where("curve = 0 and not query").select("vec_id", "embedding", "key")
+    line = line.repartitionByRange(1 + some.count() // block, "key", "vec_id")
+    line = cut_lineage(line.select("vec_id", "embedding", "key", F.spark_partition_id().alias("block")))
+    blocks = 1 + (line.agg(F.max("block")).first()[0] or 0)
+    missed = ask_blocks(line, queries.join(floors, "vec_id", "left"), blocks, stretches, better(k), FOUND)
+    # Scores are added up in the same order everywhere, so a row found twice is the same row.
+    ranked = near.union(missed).distinct().withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
-def _scan(queries: pa.Table, k: int):
-    ids = queries.column("vec_id").to_numpy()
-    floor = queries.column("floor").fill_null(-np.inf).to_numpy()
-    vectors = matrix(queries.column("embedding").combine_chunks())
-    norms = np.linalg.norm(vectors, axis=1)
+def stretches(block: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+    """Ids and vectors of each stretch of the curve in a block, with its middle and reach."""
+    block = block.take(pa.compute.sort_indices(block.column("key")))
+    out = []
+    for at in range(0, len(block), STRETCH):
+        part = block.slice(at, STRETCH)
+        rows = matrix(part.column("embedding"))
+        middle = rows.mean(0)
+        out.append((part.column("vec_id").to_numpy(), rows, middle, np.linalg.norm(rows - middle, axis=1).max()))
+    return out
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), STRETCH):
-                stretch = batch.slice(at, STRETCH)
-                rows = matrix(stretch.column("embedding"))
-                middle = rows.mean(0)
-                reach = np.linalg.norm(rows - middle, axis=1).max()
-                able = vectors @ middle + norms * reach >= floor - 1e-9 * (1 + norms)
-                yield best_matches(ids[able], vectors[able], floor[able], k, stretch.column("vec_id").to_numpy(), rows)
-
-    return scan
+
+def better(k: int):
+    """The rows of a block that reach a query's floor."""
+
+    def answer(held: list, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, vectors = asked.column("vec_id").to_numpy(), matrix(asked.column("embedding"))
+        floor = asked.column("floor").fill_null(-np.inf).to_numpy()
+        norms = np.linalg.norm(vectors, axis=1)
+        for own, rows, middle, reach in held:
+            able = vectors @ middle + norms * reach >= floor - 1e-9 * (1 + norms)
+            yield best_matches(ids[able], vectors[able], floor[able], k, own, rows)
+
+    return answer

@@ -6,6 +6,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.llm import components, exact_dedup, line_dedup, simhash
@@ -35,7 +36,8 @@ def test_repeated_lines_stay_in_the_first_document_only(spark, texts, sf001, not
     assert kept.agg(F.sum("n_dropped")).first()[0] == 0 and kept.select("row.h").distinct().count() == texts.count()
 
 
-def test_equal_texts_keep_the_largest_id(spark, texts, sf001, nothing):
+@pytest.mark.parametrize("at_hand", [0, 4_000_000])
+def test_equal_texts_keep_the_largest_id(spark, texts, sf001, nothing, at_hand):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").union(texts.where("doc_id is not null").select(F.col("doc_id") - 100, "text"))
     groups = defaultdict(list)
     for doc_id, text in docs.collect():
@@ -44,7 +46,7 @@ def test_equal_texts_keep_the_largest_id(spark, texts, sf001, nothing):
     for text, ids in groups.items():
         for doc_id in ids:
             expected[doc_id, hashlib.sha256(text.encode()).hexdigest()] = (max(ids), len(ids))
-    got = exact_dedup.dedup_texts(docs, quotient_bits=6).collect()
+    got = exact_dedup.dedup_texts(docs, 6, at_hand).collect()
     assert len(got) == docs.count()
     assert {(r.doc_id, r.text_sha256): (r.keep_id, r.group_size) for r in got} == expected
     assert sum(r.kept for r in got) == len(groups)
