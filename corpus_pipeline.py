@@ -1,18 +1,24 @@
 """Turn a table of documents into packed training sequences.
 
 Five stages, each written as Parquet before the next one reads it: toxic
-documents go, texts in no known language go, lines that documents repeat go,
+documents go, texts in other than the wanted languages go, lines that documents repeat go,
 one document of each group of near copies stays, and what is left is packed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm import language, line_dedup, packing, queries, simhash, toxicity
 from stratus.session import new_run_folder, share_package
 
+#: Languages to train on, and the share of a text's letters that must be in one of them.
+LANGUAGES = ("de", "en", "es", "fr")
+LEAST_SHARE = 0.4
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxic level. The labels of the data folder teach the model."""
@@ -21,15 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity(F.col("text"), model) < queries.TOXIC_FROM)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the documents' own ``lang`` teaches.
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] = LANGUAGES, least: float = LEAST_SHARE) -> DataFrame:
+    """Documents with at least the share ``least`` of their letters in one of the ``wanted`` languages.
 
-    Only texts without letters are in none. Without any ``lang`` nothing can
-    be told, and all documents stay.
+    Texts without letters are in none, and texts of many languages in none
+    enough. The documents' own ``lang`` teaches the model; without any,
+    nothing can be told, and all documents stay.
     """
     share_package(spark)
     model = language.fit_languages(docs)
-    return docs.where(language.identify(F.col("text"), model)["language"] != "und") if model.languages else docs
+    if not model.languages:
+        return docs
+    found = language.identify(F.col("text"), model)
+    return docs.where(found["language"].isin(list(wanted)) & (found["share"] >= least))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +65,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", keep_known_languages),
+    ("language", keep_wanted_languages),
     ("repeated lines", drop_repeated_lines),
     ("near copies", keep_one_of_near_copies),
     ("packing", pack),
