@@ -9,6 +9,7 @@ its letters are labelled with.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
@@ -95,13 +96,14 @@ class LanguageModel:
         """
         if not has_letter(word):
             return b""
-        scores = np.array([self.log_probs.get(g, self.unseen) for g in grams(word)]).sum(0)
+        # Plain sums: for the few rows of one word they take an eighth of the time that arrays do.
+        scores = [sum(column) for column in zip(*[self.log_probs.get(g, self.unseen) for g in grams(word)], strict=True)]
         fits = self.by_script.get(script(word))
         if fits:
-            out = np.ones(len(scores), bool)
-            out[fits] = False
-            scores[out] = scores.min() - 10 * len(word)
-        return np.append(len(word), scores - scores.max()).astype("f4").tobytes()
+            outside = min(scores) - 10 * len(word)
+            scores = [s if k in fits else outside for k, s in enumerate(scores)]
+        top = max(scores)
+        return array("f", [len(word), *(s - top for s in scores)]).tobytes()
 
     def label(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Label and length of each word."""
