@@ -119,7 +119,9 @@ def near_pairs(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # A fingerprint grows into dozens of keys, so few bytes must not mean few tasks.
     values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), values.columns[0])
     close = (F.col("x") < F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= max_bits)
-    found = _keyed(values, "x", every=False).alias("l").join(_keyed(values, "y", every=True).alias("r"), (F.col("l.key") == F.col("r.key")) & close)
+    asking, filed = _keyed(values, "x", every=False).alias("l"), _keyed(values, "y", every=True).alias("r")
+    # Spark judges the keys by the size of the bare fingerprints and would broadcast them all through its driver.
+    found = asking.join(filed.hint("merge"), (F.col("l.key") == F.col("r.key")) & close)
     return found.select("x", "y").distinct()
 
 

@@ -80,6 +80,13 @@ def test_near_pairs_equal_brute_force(spark):
     assert {tuple(r) for r in simhash.near_pairs(frame).collect()} == expected
 
 
+def test_near_pairs_broadcast_no_keys(spark):
+    frame = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    found = simhash.near_pairs(frame)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_reach_over_long_chains(spark):
     chain = [(k, k + 1) for k in range(100, 160)] + [(7, 3), (3, 9), (9, 7), (5, 5), (200, 150)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(chain, "x long, y long")).collect()}
