@@ -14,6 +14,7 @@ from stratus.ml import models as M
 from stratus.ml import prepare as P
 from stratus.ml import training as T
 from stratus.schemas import MODEL_INPUTS, TARGET
+from stratus.session import new_run_folder
 
 
 def synthetic(spark, n=60, p=4, seed=7):
@@ -60,6 +61,30 @@ def test_small_forest_predicts_within_target_range(spark):
     assert min(preds) >= y.min() - 1e-9 and max(preds) <= y.max() + 1e-9
 
 
+def test_forest_reads_the_rows_as_often_for_many_trees_as_for_few(spark):
+    df = synthetic(spark, n=1500, p=60)[0].persist()
+    df.count()  # else filling the cache counts as a job of the first forest
+    jobs = []
+    for trees in (2, 60):
+        spark.sparkContext.setJobGroup(f"forest of {trees}", "")
+        M.random_forest("x", num_trees=trees, max_depth=6).fit(df)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest of {trees}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_forest_learns_steps_and_survives_storage(spark):
+    rows = [(Vectors.dense([float(i % 10), float(i % 7)]), 5.0 if i % 10 > 3 else -5.0) for i in range(400)]
+    df = spark.createDataFrame(rows, Ty.StructType([Ty.StructField("x", VectorUDT()), Ty.StructField(TARGET, Ty.DoubleType())]))
+    model = M.random_forest("x", num_trees=5, max_depth=4).fit(df)
+    assert all(abs(r["_pred"] - r[TARGET]) < 1e-9 for r in model.transform(df).collect())
+    assert np.allclose(model.featureImportances.toArray(), [1, 0])
+    path = new_run_folder(spark, "test-forest")
+    model.save(path)
+    again = type(model).load(path)
+    assert again.transform(df).collect() == model.transform(df).collect()
+
+
 def matrix(spark, dates_per_city: dict[str, list[dt.date]]):
     rows = []
     for city, dates in dates_per_city.items():
