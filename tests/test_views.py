@@ -32,6 +32,13 @@ def test_stage_checks_count_every_stage_and_stop_at_an_empty_one(spark, sf0001,
         training.stage_checks(spark, sf0001)
 
 
+def test_stage_checks_clean_the_readings_for_silver_and_once_for_all_later_stages(spark, sf0001, monkeypatch):
+    cleaned, silver = [], Layers.silver.fget
+    monkeypatch.setattr(Layers, "silver", property(lambda self: cleaned.append(1) or silver(self)))
+    training.stage_checks(spark, sf0001)
+    assert len(cleaned) == 2
+
+
 def test_pivot_has_a_column_for_each_city_and_null_for_gaps(spark):
     days = [("B", dt.date(2026, 1, 2), 5.0), ("A", dt.date(2026, 1, 1), 1.5), ("A", dt.date(2026, 1, 2), 2.5), ("C", dt.date(2026, 1, 3), 9.0)]
     daily = spark.createDataFrame(days, "city string, date date, avg_temp_c double")
