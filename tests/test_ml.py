@@ -73,6 +73,13 @@ def test_forest_reads_the_rows_as_often_for_many_trees_as_for_few(spark):
     assert jobs[0] == jobs[1] > 0
 
 
+def test_spread_rows_fill_more_partitions_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(T, "PARTITION_ROWS", 100)
+    held = T.spread(spark.range(0, 5000, 1, 2).toDF("x"))
+    sizes = [r["count"] for r in held.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 150
+
+
 def test_forest_learns_steps_and_survives_storage(spark):
     rows = [(Vectors.dense([float(i % 10), float(i % 7)]), 5.0 if i % 10 > 3 else -5.0) for i in range(400)]
     df = spark.createDataFrame(rows, Ty.StructType([Ty.StructField("x", VectorUDT()), Ty.StructField(TARGET, Ty.DoubleType())]))
