@@ -13,6 +13,7 @@ from pyspark.sql import functions as F, types as Ty
 from stratus.ml import models as M
 from stratus.ml import prepare as P
 from stratus.ml import training as T
+from stratus.ml.forest import bin_sums, joint_inputs
 from stratus.schemas import MODEL_INPUTS, TARGET
 from stratus.session import new_run_folder
 
@@ -73,6 +74,24 @@ def test_forest_reads_the_rows_as_often_for_many_trees_as_for_few(spark):
     assert jobs[0] == jobs[1] > 0
 
 
+def test_inputs_counted_together_give_the_sums_of_each():
+    rng = np.random.default_rng(5)
+    widths, n = [32, 2, 7, 32, 12, 3], 5000
+    bins = [rng.integers(0, k, n).astype(np.uint8) for k in widths]
+    groups = joint_inputs(widths)
+    assert sorted(i for g in groups for i in g) == list(range(len(widths)))
+    assert len(groups) < len(widths) and all(math.prod(widths[i] for i in g) <= 1024 for g in groups)
+    codes = [np.ravel_multi_index([bins[i] for i in g], [widths[i] for i in g]) for g in groups]
+    rows = np.flatnonzero(rng.random(n) < 0.6)
+    slot, w, wy = rng.integers(0, 3, len(rows)), rng.integers(1, 4, len(rows)).astype(float), rng.normal(size=len(rows))
+    counts, sums = bin_sums(codes, groups, widths, rows, slot, 3, w, wy)
+    for i, b in enumerate(bins):
+        for found, weights in ((counts, w), (sums, wy)):
+            expected = np.zeros((3, 32))
+            np.add.at(expected, (slot, b[rows]), weights)
+            assert np.allclose(found[:, i], expected)
+
+
 def test_spread_rows_fill_more_partitions_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(T, "PARTITION_ROWS", 100)
     held = T.spread(spark.range(0, 5000, 1, 2).toDF("x"))
