@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F, types as Ty
 
+from stratus.ml import clusters
 from stratus.ml import models as M
 from stratus.ml import prepare as P
 from stratus.ml import training as T
@@ -55,6 +56,33 @@ def test_cluster_mean_predicts_train_cluster_means(spark):
     assert preds <= {round(v, 9) for v in model.cluster_means.values()} | {round(model.global_mean, 9)}
 
 
+def test_clusters_from_many_starts_cost_no_more_passes_and_are_means_of_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "FIRST_ROWS", 300)  # so that the other rows have to move the centres
+    df, x, _ = synthetic(spark, n=3000, p=3)
+    df = df.repartition(6).persist()
+    df.count()
+    jobs = []
+    for starts in (1, 10):
+        spark.sparkContext.setJobGroup(f"clusters of {starts}", "")
+        model = M.kmeans_best_of(df, "x", 4, starts=starts)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"clusters of {starts}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] < 5 * jobs[0]
+    found = [(r.x.toArray(), r._cluster) for r in model.transform(df).collect()]
+    nearest = ((x[:, None] - model.centres) ** 2).sum(2).argmin(1)
+    assert sorted((tuple(v), c) for v, c in found) == sorted((tuple(v), c) for v, c in zip(x, nearest))
+    for c, centre in enumerate(model.clusterCenters()):
+        assert np.allclose(x[nearest == c].mean(0), centre)
+    path = new_run_folder(spark, "test-clusters")
+    model.save(path)
+    assert np.array_equal(type(model).load(path).centres, model.centres)
+
+
+def test_rows_between_centres_count_once():
+    counts, sums, _ = clusters.nearest_sums(np.array([[0.0], [4.0]]), np.array([[[-1.0]], [[1.0]], [[1.0]]]))
+    assert counts.ravel().tolist() == [1, 1, 0] and sums.ravel().tolist() == [0, 4, 0]
+
+
 def test_small_forest_predicts_within_target_range(spark):
     df, _, y = synthetic(spark, n=80)
     model = M.random_forest("x", num_trees=5, max_depth=4).fit(df)
