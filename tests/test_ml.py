@@ -14,7 +14,7 @@ from stratus.ml import clusters
 from stratus.ml import models as M
 from stratus.ml import prepare as P
 from stratus.ml import training as T
-from stratus.ml.forest import bin_sums, joint_inputs
+from stratus.ml.forest import bin_sums, joint_codes, joint_inputs, with_siblings
 from stratus.schemas import MODEL_INPUTS, TARGET
 from stratus.session import new_run_folder
 
@@ -120,6 +120,21 @@ def test_inputs_counted_together_give_the_sums_of_each():
             assert np.allclose(found[:, i], expected)
 
 
+def test_siblings_get_what_their_parents_have_beyond_the_counted_nodes():
+    rng = np.random.default_rng(8)
+    bins, node, y = rng.integers(0, 32, (3, 4000)).astype(np.uint8), rng.integers(4, 8, 4000), rng.normal(size=4000)
+    widths, groups = [32] * 3, joint_inputs([32] * 3)
+
+    def sums(of, nodes):
+        rows = np.flatnonzero(np.isin(of, nodes))
+        return np.array(nodes), *bin_sums(joint_codes(bins, groups, widths), groups, widths, rows, np.searchsorted(nodes, of[rows]), len(nodes), None, y[rows])
+
+    nodes, counts, totals = with_siblings(*sums(node, [5, 6]), *sums(node // 2, [2, 3]))
+    _, expected_counts, expected_totals = sums(node, [4, 5, 6, 7])
+    assert nodes.tolist() == [4, 5, 6, 7]
+    assert np.array_equal(counts, expected_counts) and np.allclose(totals, expected_totals)
+
+
 def test_spread_rows_fill_more_partitions_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(T, "PARTITION_ROWS", 100)
     held = T.spread(spark.range(0, 5000, 1, 2).toDF("x"))
