@@ -14,7 +14,7 @@ from stratus.ml import clusters
 from stratus.ml import models as M
 from stratus.ml import prepare as P
 from stratus.ml import training as T
-from stratus.ml.forest import bin_sums, joint_codes, joint_inputs, with_siblings
+from stratus.ml.forest import ForestModel, bin_sums, joint_codes, joint_inputs, with_siblings
 from stratus.schemas import MODEL_INPUTS, TARGET
 from stratus.session import new_run_folder
 
@@ -135,6 +135,22 @@ def test_siblings_get_what_their_parents_have_beyond_the_counted_nodes():
     assert np.array_equal(counts, expected_counts) and np.allclose(totals, expected_totals)
 
 
+def test_boosted_trees_close_in_on_the_targets_and_survive_storage(spark):
+    rows = [(Vectors.dense([float(i % 10), float(i % 7), 1.0]), (5.0 if i % 10 > 3 else -5.0) + (i % 7 == 2)) for i in range(700)]
+    df = spark.createDataFrame(rows, Ty.StructType([Ty.StructField("x", VectorUDT()), Ty.StructField(TARGET, Ty.DoubleType())])).repartition(3)
+    worst = []
+    for rounds in (1, 25):
+        model = M.gradient_boosting("x", rounds=rounds, max_depth=3).fit(df)
+        worst.append(max(abs(r["_pred"] - r[TARGET]) for r in model.transform(df).collect()))
+    mean = sum(y for _, y in rows) / len(rows)
+    first = max(abs(y - mean) for _, y in rows)
+    assert np.allclose(worst, [first * 0.9, first * 0.9**25])  # each round explains a tenth of what is left
+    assert model.featureImportances[2] == 0 and math.isclose(sum(model.featureImportances), 1)
+    path = new_run_folder(spark, "test-boosting")
+    model.save(path)
+    assert ForestModel.load(path).transform(df).collect() == model.transform(df).collect()
+
+
 def test_spread_rows_fill_more_partitions_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(T, "PARTITION_ROWS", 100)
     held = T.spread(spark.range(0, 5000, 1, 2).toDF("x"))
